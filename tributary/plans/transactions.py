@@ -346,17 +346,18 @@ def deduplicated_city_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ schema
 
-# JSON value type of a variant, from its schema string.
-_TYPE_OF = (
-    F.when(F.col("_t") == "STRING", "string")
-    .when(F.col("_t").isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-    .when(F.col("_t").rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
-    .when(F.col("_t").startswith("DECIMAL") | F.col("_t").isin("DOUBLE", "FLOAT"), "fraction")
-    .when(F.col("_t") == "BOOLEAN", "boolean")
-    .when(F.col("_t") == "VOID", "null")
-    .when(F.col("_t").startswith("OBJECT"), "object")
-    .when(F.col("_t").startswith("ARRAY"), "array")
-)
+def json_type_name(t: Column) -> Column:
+    """JSON value type of a variant, from its schema string."""
+    return (
+    F.when(t == "STRING", "string")
+    .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
+    .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+    .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "fraction")
+    .when(t == "BOOLEAN", "boolean")
+    .when(t == "VOID", "null")
+    .when(t.startswith("OBJECT"), "object")
+    .when(t.startswith("ARRAY"), "array")
+    )
 
 
 def member_types(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -370,7 +371,7 @@ def member_types(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     members = parsed.filter(F.col("_v").isNotNull()).select(
         *keep, "partition", "offset", F.explode(F.col("_v").cast("map<string,variant>")).alias("field", "_m")
     ).withColumn("_t", F.schema_of_variant("_m")).select(*keep, "partition", "offset", "field",
-                                                           _TYPE_OF.alias("json_type"))
+                                                           json_type_name(F.col("_t")).alias("json_type"))
     repeated = parsed.filter(F.col("_v").isNull()).select(
         *keep, "partition", "offset", F.explode(pyjson.member_types(F.col("_text"))).alias("m")
     ).select(*keep, "partition", "offset", "m.field", "m.json_type")
