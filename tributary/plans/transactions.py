@@ -346,17 +346,19 @@ def deduplicated_city_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ schema
 
-def json_type_name(t: Column) -> Column:
-    """JSON value type of a variant, from its schema string."""
+def json_type_name(t: Column, literal: Column) -> Column:
+    """JSON value type of a top-level member from its variant schema string;
+    numbers are told apart by their literal text (the variant parser stores
+    ``133.00`` as a whole decimal)."""
+    number = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     return (
-    F.when(t == "STRING", "string")
-    .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-    .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
-    .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "fraction")
-    .when(t == "BOOLEAN", "boolean")
-    .when(t == "VOID", "null")
-    .when(t.startswith("OBJECT"), "object")
-    .when(t.startswith("ARRAY"), "array")
+        F.when(t == "STRING", "string")
+        .when(number & literal.rlike(r"^-?[0-9]+$"), "integer")
+        .when(number, "fraction")
+        .when(t == "BOOLEAN", "boolean")
+        .when(t == "VOID", "null")
+        .when(t.startswith("OBJECT"), "object")
+        .when(t.startswith("ARRAY"), "array")
     )
 
 
@@ -368,10 +370,14 @@ def member_types(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     text = utf8_text(F.col("value"))
     objects = records.select(*keep, "partition", "offset", text.alias("_text")).filter(js.is_json_object(F.col("_text")))
     parsed = objects.withColumn("_v", F.try_parse_json("_text"))
-    members = parsed.filter(F.col("_v").isNotNull()).select(
-        *keep, "partition", "offset", F.explode(F.col("_v").cast("map<string,variant>")).alias("field", "_m")
-    ).withColumn("_t", F.schema_of_variant("_m")).select(*keep, "partition", "offset", "field",
-                                                           json_type_name(F.col("_t")).alias("json_type"))
+    literals = F.from_json(F.col("_text"), "map<string,string>", {"mode": "PERMISSIVE"})
+    members = (
+        parsed.filter(F.col("_v").isNotNull())
+        .select(*keep, "partition", "offset", literals.alias("_lits"),
+                F.explode(F.col("_v").cast("map<string,variant>")).alias("field", "_m"))
+        .select(*keep, "partition", "offset", "field",
+                json_type_name(F.schema_of_variant("_m"), F.col("_lits")[F.col("field")]).alias("json_type"))
+    )
     repeated = parsed.filter(F.col("_v").isNull()).select(
         *keep, "partition", "offset", F.explode(pyjson.member_types(F.col("_text"))).alias("m")
     ).select(*keep, "partition", "offset", "m.field", "m.json_type")
