@@ -26,9 +26,8 @@ STRICT_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-# A text that starts with "{" and ends with "}" (JSON white space around).  The
-# parser stops after the first value, so this rejects trailing garbage.
-_OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z"
+# JSON white space, trimmed before checking that a text is framed by braces.
+_JSON_SPACE = " \t\r\n"
 
 
 def with_corrupt(schema: T.StructType) -> T.StructType:
@@ -109,13 +108,30 @@ PROFILE_TEXT_FIELDS = (
 )
 
 
+def decode_once(df, keep, text: Column, parsed: Column):
+    """``df`` with ``keep``, ``_text`` and the decoded ``_msg``, computed once
+    per record.
+
+    The decoded struct passes through a one-element ``inline`` generator:
+    Catalyst cannot push a filter on generated columns below the generator, so
+    a later ``corrupt``/key filter does not get inlined into the scan as
+    several extra ``from_json`` calls per record."""
+    row = F.struct(*[F.col(k) for k in keep], text.alias("_text"), parsed.alias("_msg"))
+    return df.select(F.inline(F.array(row)))
+
+
 def parse(text: Column, schema: T.StructType) -> Column:
     """Permissive strict-JSON parse with a corrupt-record field."""
     return F.from_json(text, with_corrupt(schema), STRICT_OPTIONS)
 
 
 def is_object_text(text: Column) -> Column:
-    return F.coalesce(text.rlike(_OBJECT_SHAPE), F.lit(False))
+    """The text starts with ``{`` and ends with ``}``, JSON white space aside.
+    The parser stops after the first value, so this rejects trailing text."""
+    space = F.lit(_JSON_SPACE)
+    head = F.substring(F.ltrim(text, space), 1, 1)
+    tail = F.substring(F.rtrim(text, space), -1, 1)
+    return F.coalesce((head == "{") & (tail == "}"), F.lit(False))
 
 
 def parsed_ok(text: Column, parsed: Column) -> Column:

@@ -35,8 +35,7 @@ def decode_transactions(records: DataFrame, keep: Sequence[str] = ("topic", "par
     (if present and not null) is an integer and ``transactamt`` a number; for
     any other record every decoded field is null and ``corrupt`` is true."""
     text = utf8_text(F.col("value"))
-    parsed = js.parse(text, js.transaction_schema(amount_type))
-    staged = records.select(*keep, text.alias("_text"), parsed.alias("_msg"))
+    staged = js.decode_once(records, keep, text, js.parse(text, js.transaction_schema(amount_type)))
     ok = js.parsed_ok(F.col("_text"), F.col("_msg"))
     return staged.select(
         *keep,
@@ -55,16 +54,18 @@ def transaction_rejects(records: DataFrame, keep: Sequence[str] = ("topic", "par
     """Unusable records with the first reason: ``null_value``, ``not_json``
     (empty, cut off, plain text) or ``bad_type``."""
     text = utf8_text(F.col("value"))
-    staged = records.select(*keep, text.alias("value"), js.parse(text, js.transaction_schema()).alias("_msg"))
-    reason = js.reject_reason(F.col("value"), js.parsed_ok(F.col("value"), F.col("_msg")))
-    return staged.select(*keep, reason.alias("reason"), "value").filter(F.col("reason").isNotNull())
+    staged = js.decode_once(records, keep, text, js.parse(text, js.transaction_schema()))
+    reason = js.reject_reason(F.col("_text"), js.parsed_ok(F.col("_text"), F.col("_msg")))
+    return staged.select(*keep, reason.alias("reason"), F.col("_text").alias("value")).filter(
+        F.col("reason").isNotNull()
+    )
 
 
 # ---------------------------------------------------------------- profiles
 
 def _profile_parsed(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     text = utf8_text(F.col("value"))
-    staged = records.select(*keep, text.alias("_text"), js.parse(text, js.profile_schema()).alias("_msg"))
+    staged = js.decode_once(records, keep, text, js.parse(text, js.profile_schema()))
     ok = js.parsed_ok(F.col("_text"), F.col("_msg")) & ~js.profile_has_bad_text(F.col("_msg"))
     return staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 

@@ -30,10 +30,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` round-robin repartitioned over the cluster's cores when its scan
+    yields fewer partitions than there are cores (a few large row groups), so
+    CPU-heavy parsing is not confined to one task.  Large inputs, which
+    already split into more partitions than cores, are left untouched."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Tables whose rows carry text that jobs parse (JSON, delimited lines); their
+# scans are spread over the cores when they come in few partitions.
+TEXT_TABLES = frozenset({"word_topic", "txn_topic", "profile_topic", "landed_lines", "auction_feed", "documents"})
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str, spread_out: bool | None = None) -> DataFrame:
     """Read one table; with ``columns`` the scan only reads those."""
+    if spread_out is None:
+        spread_out = name in TEXT_TABLES
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread(df) if spread_out else df
 
 
 def all_topics(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
