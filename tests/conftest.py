@@ -25,6 +25,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tributary-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -121,3 +121,32 @@ def present_at(history: DataFrame, moments: DataFrame, second: str, out: str) ->
     axis = loaded.unionByName(marks).groupBy("s").agg(F.sum("n").alias("n")).withColumn("_g", F.lit(0))
     prefixed = exclusive_prefix_sum(axis, ["_g"], "s", "n", out="before", block_size=86_400)
     return prefixed.select(F.col("s").alias(second), (F.col("before") + F.col("n")).alias(out))
+
+
+def snapshot(static: DataFrame) -> DataFrame:
+    """The static side as read at start, held across batches and never
+    refreshed.
+
+    With a checkpoint folder it is written there once (a reliable checkpoint:
+    it survives lost executors, and a later read of the table by path neither
+    matches it as a cached plan nor changes it); otherwise it is persisted."""
+    from tributary.streaming.checkpoints import checkpoint_dir
+
+    if checkpoint_dir(static.sparkSession) is not None:
+        return static.checkpoint(eager=True)
+    return static.persist()
+
+
+def snapshot_counts(cached: DataFrame, live: DataFrame) -> DataFrame:
+    """One row: rows of the cached snapshot and of the live table, which
+    exposes a stale snapshot."""
+    return cached.agg(F.count("*").alias("cached_count")).withColumn(
+        "live_count", live.agg(F.count("*")).scalar()
+    )
+
+
+def batch_sql(df: DataFrame, query: str, **views: DataFrame) -> DataFrame:
+    """Run SQL over a batch: ``{batch}`` in ``query`` names ``df`` (and each
+    keyword names another DataFrame), resolved in the batch's own session, so
+    it also works inside ``foreachBatch``."""
+    return df.sparkSession.sql(query, batch=df, **views)
