@@ -183,3 +183,15 @@ def test_restart_offsets_cover_every_partition(spark, root):
     got = topics.restart_offsets(spark, tables).collect()
     assert {r.source for r in got} <= {"committed", "earliest", "latest"}
     assert len({(r.group_id, r.topic, r.partition) for r in got}) == len(got)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("block", (1, 7))
+def test_change_history_blocks_do_not_change_versions(spark, root, folder, block):
+    from tests.compare import diff_rows, normalise
+
+    tables = os.path.join(root, folder)
+    rows = profiles.flat_rows(spark, tables).filter("username is not null")
+    got = normalise(profiles.change_history(rows, block_batches=block).collect())
+    want = normalise(duck(tables).execute(reference_sql.all_sql()["profile_change_history"]).fetchall())
+    assert not diff_rows(got, want)

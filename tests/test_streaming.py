@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.operators import text as ops
-from tributary.plans import transactions
-from tributary.sinks.batch import partition_sink, text_pairs_sink
+from tributary.plans import profiles, transactions
+from tributary.sinks.batch import partition_sink, quarantine_sink, text_pairs_sink
 from tributary.sinks.keyed import KeyedStore
 from tributary.sources import streams
 from tributary.streaming import jobs
@@ -158,3 +158,18 @@ def test_kafka_options_reject_consumer_group_settings():
     assert opts["maxOffsetsPerTrigger"] == "1000"
     with pytest.raises(ValueError):
         streams.kafka_options("b:9092", "t", extra={"kafka.group.id": "g"})
+
+
+def test_profile_stream_upserts_latest_documents(spark, root):
+    folder = stage_log(spark, "profile_topic", root, 3)
+    tables = os.path.join(root, "sf0.001")
+    store = KeyedStore(fresh(), "custid")
+    quarantine = fresh()
+    stream = streams.log_table_stream(spark, folder, max_files_per_trigger=1)
+    jobs.profile_document_job(stream, store, os.path.join(fresh(), "ckpt"), as_of="2026-03-02",
+                              quarantine=quarantine_sink(quarantine), available_now=True)
+    got = {r.custid for r in store.read(spark).collect()}
+    want = {r.custid for r in profiles.profile_documents(spark, tables).collect()}
+    assert got == want
+    rejected = spark.read.parquet(quarantine).count()
+    assert rejected == profiles.profile_message_quarantine(spark, tables).count()
