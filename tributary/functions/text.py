@@ -27,15 +27,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _regex(delimiter: str) -> str:
+def _check(delimiter: str) -> str:
     if len(delimiter) != 1:
         raise ValueError("delimiter must be a single character")
-    return re.escape(delimiter)
+    return delimiter
+
+
+def _regex(delimiter: str) -> str:
+    return re.escape(_check(delimiter))
 
 
 def strip_trailing(text: Column, delimiter: str) -> Column:
     """``text`` without its trailing run of ``delimiter``."""
-    return F.regexp_replace(text, f"(?:{_regex(delimiter)})+\\z", "")
+    return F.rtrim(text, F.lit(_check(delimiter)))
 
 
 def split_fields(text: Column, delimiter: str) -> Column:
