@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.text import batch_of
+from tributary.functions.text import batch_of, field_at
 from tributary.operators import text as ops
 from tributary.sources.tables import read_table
 
@@ -75,3 +75,22 @@ def top_auction_item_per_batch(spark: SparkSession, tables_dir: str) -> DataFram
         .filter(F.col("count") == F.col("_max"))
         .select("batch_id", "item", "count")
     )
+
+
+AUCTION_BID_FIELD = 1
+AUCTION_BIDDER_FIELD = 3
+
+
+def auction_item_bid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item over the whole feed: valid records, records with a numeric
+    bid, lowest and highest bid, and distinct bidders (field 3 as written)."""
+    valid = ops.require_fields(parsed_feed(spark, tables_dir))
+    bid = field_at(F.col("value"), ops.AUCTION_DELIMITER, AUCTION_BID_FIELD).try_cast("double")
+    bidder = field_at(F.col("value"), ops.AUCTION_DELIMITER, AUCTION_BIDDER_FIELD)
+    return valid.select("item", bid.alias("bid"), bidder.alias("bidder")).groupBy("item").agg(
+        F.count("*").alias("records"),
+        F.count("bid").alias("bids"),
+        F.min("bid").alias("min_bid"),
+        F.max("bid").alias("max_bid"),
+        F.countDistinct("bidder").alias("bidders"),
+    )

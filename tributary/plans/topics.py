@@ -160,3 +160,31 @@ def restart_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = all_topics(spark, tables_dir, "topic", "partition", "offset")
     consumers = spark.createDataFrame(list(CONSUMERS), "group_id string, topic string, policy string")
     return off.restart_positions(latest_commits(spark, tables_dir), records, consumers)
+
+
+def keys_in_several_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null message keys that occur in more than one partition of their
+    topic (a producer that partitions by key never does this)."""
+    records = all_topics(spark, tables_dir, "topic", "partition", "key").filter(F.col("key").isNotNull())
+    per_key = records.groupBy("topic", "key").agg(
+        F.countDistinct("partition").alias("partitions"), F.count("*").alias("records")
+    )
+    return per_key.filter(F.col("partitions") > 1).select(
+        "topic", utf8_text(F.col("key")).alias("key"), "partitions", "records"
+    )
+
+
+def out_of_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose timestamp is earlier than that of some lower offset of the
+    same topic partition, with how far they lag the latest earlier timestamp.
+    The running maximum over offsets is computed in blocks of offsets, so no
+    task orders a whole partition."""
+    records = all_topics(spark, tables_dir, "topic", "partition", "offset", "timestamp").withColumn(
+        "_t", F.unix_micros("timestamp")
+    )
+    prior = ordered.exclusive_prefix(records, ["topic", "partition"], "offset", "_t", out="_prior", how="max",
+                                     block_size=4096)
+    return prior.filter(F.col("_t") < F.col("_prior")).select(
+        "topic", "partition", "offset", "timestamp",
+        ((F.col("_prior") - F.col("_t")).cast("double") / 1_000_000).alias("lag_seconds"),
+    )

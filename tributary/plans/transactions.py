@@ -498,3 +498,21 @@ def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history loads merged into one current row per transaction number."""
     return current_history(history(spark, tables_dir, *HISTORY_COLUMNS))
 
+
+
+def history_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction numbers whose loads carry more than one distinct amount,
+    with the first and the latest load's amount and time (ties on load time
+    broken by the larger amount)."""
+    h = history(spark, tables_dir, "txnno", "amount", "loaded_at")
+    per_txn = h.groupBy("txnno").agg(
+        F.count("*").alias("loads"),
+        F.countDistinct("amount").alias("amounts"),
+        F.min(F.struct("loaded_at", F.col("amount").isNotNull().alias("_has"), "amount")).alias("_first"),
+        F.max(F.struct("loaded_at", F.col("amount").isNotNull().alias("_has"), "amount")).alias("_latest"),
+    )
+    return per_txn.filter(F.col("amounts") > 1).select(
+        "txnno", "loads", "amounts",
+        F.col("_first.amount").alias("first_amount"), F.col("_first.loaded_at").alias("first_loaded_at"),
+        F.col("_latest.amount").alias("latest_amount"), F.col("_latest.loaded_at").alias("latest_loaded_at"),
+    )
