@@ -167,15 +167,48 @@ def test_event_time_windows_match_simulated_watermark(spark, root, folder):
             assert got[k][0] == pytest.approx(s)
 
 
-def test_inferred_schema_widens_per_batch(spark, root):
-    tables = os.path.join(root, "sf0.01")
-    rows = transactions.inferred_transaction_schema(spark, tables).collect()
-    assert rows
-    joined = " ".join(r.schema for r in rows)
-    assert "`custid` bigint" in joined and "`city` string" in joined
+def widen(types: set[str]) -> str:
+    rest = types - {"null"}
+    if not rest:
+        return "string"
+    if rest == {"integer"}:
+        return "bigint"
+    if rest <= {"integer", "fraction"}:
+        return "double"
+    if rest == {"boolean"}:
+        return "boolean"
+    if rest == {"object"}:
+        return "struct"
+    if rest == {"array"}:
+        return "array"
+    return "string"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_inferred_schema_matches_python_inference(spark, root, folder):
+    rows = table_rows(root, folder, "txn_topic", ["value", "timestamp"])
+    fields, corrupt = defaultdict(lambda: defaultdict(set)), set()
     for r in rows:
-        names = [part.split("`")[1] for part in r.schema.split(", ")]
-        assert names == sorted(names)
+        if r["value"] is None:
+            continue
+        batch = int(r["timestamp"].timestamp() // 1)
+        text = r["value"].decode("utf-8")
+        pairs = member_types_of(text)
+        if pairs is None or not text.strip(" \t\r\n").startswith("{"):
+            corrupt.add(batch)
+            continue
+        for p in pairs:
+            fields[batch][p["field"]].add(p["json_type"])
+        fields[batch]
+    want = {}
+    for batch in set(fields) | corrupt:
+        cols = {f: widen(t) for f, t in fields[batch].items()}
+        if batch in corrupt:
+            cols["_corrupt_record"] = "string"
+        if cols:
+            want[batch] = ", ".join(f"`{f}` {t}" for f, t in sorted(cols.items(), key=lambda kv: kv[0].encode()))
+    got = {r.batch_id: r.schema for r in transactions.inferred_transaction_schema(spark, os.path.join(root, folder)).collect()}
+    assert got == want
 
 
 def test_restart_offsets_cover_every_partition(spark, root):

@@ -173,3 +173,14 @@ def test_profile_stream_upserts_latest_documents(spark, root):
     assert got == want
     rejected = spark.read.parquet(quarantine).count()
     assert rejected == profiles.profile_message_quarantine(spark, tables).count()
+
+
+def test_bounded_run_stops_after_timeout(spark):
+    folder = fresh()
+    stage_text_files(folder, [["spark kafka"]])
+    out = fresh()
+    stream = streams.file_lines(spark, folder)
+    query = jobs.file_token_count_job(stream, os.path.join(fresh(), "ckpt"), sinks=[partition_sink(out)],
+                                      interval="1 second", timeout=8)
+    assert not query.isActive
+    assert {(r.coursename, r["count"]) for r in spark.read.parquet(out).collect()} == {("spark", 1), ("kafka", 1)}
