@@ -118,19 +118,22 @@ def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_message_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-null keys of each topic with their share of
-    the topic's records (null keys included in the denominator).  Keys are
-    ranked first inside hash buckets of each topic, so no task ranks all keys
-    of a topic."""
+    the topic's records (null keys included in the denominator).
+
+    One aggregate per ``(topic, key)`` feeds both the ranking and the topic
+    totals (so the topics are scanned once); the null key is ranked last and
+    dropped after ranking.  Keys are ranked first inside hash buckets of each
+    topic, so no task ranks all keys of a topic."""
     records = all_topics(spark, tables_dir, "topic", "key")
     per_key = records.groupBy("topic", "key").agg(F.count("*").alias("records"))
     per_topic = per_key.groupBy("topic").agg(F.sum("records").alias("_topic_records"))
     ranked = ordered.top_k(
-        per_key.filter(F.col("key").isNotNull()),
+        per_key,
         ["topic"],
-        [F.col("records").desc(), F.col("key").asc()],
+        [F.col("key").isNull().asc(), F.col("records").desc(), F.col("key").asc()],
         k,
         spread="key",
-    )
+    ).filter(F.col("key").isNotNull())
     return ranked.join(per_topic, "topic").select(
         "topic",
         F.col("rank").cast("int").alias("rank"),
