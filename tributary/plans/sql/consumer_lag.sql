@@ -1,4 +1,6 @@
 -- Latest commit, log end and lag per consumer group and partition.
+-- Times are returned as UTC wall-clock timestamps.
+SELECT * REPLACE (timezone('UTC', "committed_at") AS "committed_at") FROM (
 WITH recs AS (
     SELECT topic, "partition", "offset" FROM word_topic
     UNION ALL SELECT topic, "partition", "offset" FROM txn_topic
@@ -16,3 +18,4 @@ SELECT l.group_id, l.topic, l."partition", l.committed_offset, l.committed_at, e
        (SELECT count(*) FROM recs r WHERE r.topic = l.topic AND r."partition" = l."partition"
                                       AND r."offset" >= l.committed_offset) AS records_behind
 FROM latest l JOIN ends e ON l.topic = e.topic AND l."partition" = e."partition"
+)

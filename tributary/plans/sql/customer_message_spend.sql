@@ -1,4 +1,6 @@
 -- Per customer: messages, amount total and extremes, first and last arrival.
+-- Times are returned as UTC wall-clock timestamps.
+SELECT * REPLACE (timezone('UTC', "first_seen") AS "first_seen", timezone('UTC', "last_seen") AS "last_seen") FROM (
 WITH raw AS (
     SELECT "partition", "offset", "timestamp", key, value, decode(value) AS v FROM txn_topic
 ), msgs AS (
@@ -13,3 +15,4 @@ WITH raw AS (
 SELECT custid, count(*) AS messages, sum(transactamt) AS total, min(transactamt) AS min_amount,
        max(transactamt) AS max_amount, min("timestamp") AS first_seen, max("timestamp") AS last_seen
 FROM msgs WHERE custid IS NOT NULL GROUP BY ALL
+)

@@ -1,4 +1,6 @@
 -- One row per landed file: batch, lines, blank lines, tokens, characters.
+-- Times are returned as UTC wall-clock timestamps.
+SELECT * REPLACE (timezone('UTC', "file_modified") AS "file_modified") FROM (
 WITH lines AS (
     SELECT file_path, file_modified, value, regexp_replace(value, ' +$', '') AS rest FROM landed_lines
 )
@@ -10,3 +12,4 @@ SELECT file_path,
        sum(CASE WHEN value = '' THEN 1 WHEN rest = '' THEN 0 ELSE len(string_split(rest, ' ')) END)::BIGINT AS tokens,
        sum(length(value))::BIGINT AS chars
 FROM lines GROUP BY file_path
+)

@@ -1,4 +1,6 @@
 -- Usable messages whose update time lags their arrival by more than an hour.
+-- Times are returned as UTC wall-clock timestamps.
+SELECT * REPLACE (timezone('UTC', "updts") AS "updts") FROM (
 WITH raw AS (
     SELECT "partition", "offset", "timestamp", key, value, decode(value) AS v FROM txn_topic
 ), msgs AS (
@@ -17,5 +19,6 @@ WITH raw AS (
     FROM msgs
 )
 SELECT "partition", "offset", custid, u AS updts,
-       (epoch_us("timestamp") - epoch_us(u)) / 1000000.0 AS lag_seconds
-FROM timed WHERE (epoch_us("timestamp") - epoch_us(u)) / 1000000.0 > 3600
+       (epoch_us("timestamp") - epoch_us(u)) / 1000000.0::DOUBLE AS lag_seconds
+FROM timed WHERE (epoch_us("timestamp") - epoch_us(u)) / 1000000.0::DOUBLE > 3600
+)

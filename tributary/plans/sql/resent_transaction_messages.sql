@@ -7,7 +7,7 @@ WITH recs AS (
     FROM recs GROUP BY "partition", key, value
 )
 SELECT r."partition", r."offset", f.original_offset,
-       (epoch_us(r."timestamp") - epoch_us(f.original_ts)) / 1000000.0 AS delay_seconds
+       (epoch_us(r."timestamp") - epoch_us(f.original_ts)) / 1000000.0::DOUBLE AS delay_seconds
 FROM recs r JOIN firsts f
   ON r."partition" = f."partition" AND r.key IS NOT DISTINCT FROM f.key AND r.value = f.value
 WHERE r."offset" > f.original_offset
