@@ -3,6 +3,7 @@ doubles a batch."""
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -11,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.operators import text as ops
-from tributary.plans import profiles, transactions
-from tributary.sinks.batch import partition_sink, quarantine_sink, text_pairs_sink
+from tests.compare import diff_rows, normalise
+from tributary.plans import profiles, topics, transactions
+from tributary.sinks.batch import commit_log_sink, partition_sink, quarantine_sink, text_pairs_sink
 from tributary.sinks.keyed import KeyedStore
 from tributary.sources import streams
 from tributary.streaming import jobs
@@ -184,3 +186,63 @@ def test_bounded_run_stops_after_timeout(spark):
                                       interval="1 second", timeout=8)
     assert not query.isActive
     assert {(r.coursename, r["count"]) for r in spark.read.parquet(out).collect()} == {("spark", 1), ("kafka", 1)}
+
+
+def test_history_merge_is_order_independent(spark, root):
+    tables = os.path.join(root, "sf0.01")
+    loads = transactions.history(spark, tables, *transactions.HISTORY_COLUMNS)
+    early = loads.filter(F.col("loaded_at") < "2026-03-02 09:30:00")
+    late = loads.filter(~(F.col("loaded_at") < "2026-03-02 09:30:00") | F.col("loaded_at").isNull())
+    store = transactions.history_store(fresh())
+    transactions.write_history_loads(store, late, 0)
+    transactions.write_history_loads(store, early, 1)
+    merged = normalise(transactions.read_history(store, spark).collect())
+    want = normalise(transactions.history_upsert(spark, tables).collect())
+    assert not diff_rows(merged, want)
+    transactions.write_history_loads(store, late, 0)
+    assert not diff_rows(normalise(transactions.read_history(store, spark).collect()), want)
+
+
+def test_transaction_stream_quarantine_commits_and_audit(spark, root):
+    folder = stage_log(spark, "txn_topic", root, 3)
+    tables = os.path.join(root, "sf0.001")
+    quarantine, commits, audit = fresh(), fresh(), fresh()
+    history_path = os.path.join(root, "sf0.001", "txn_history.parquet")
+    stream = streams.log_table_stream(spark, folder, max_files_per_trigger=1)
+    jobs.transaction_enrichment_job(
+        stream, spark.read.parquet(history_path), os.path.join(fresh(), "ckpt"), [partition_sink(fresh())],
+        live_history=lambda: spark.read.parquet(history_path), audit_sinks=[partition_sink(audit)],
+        quarantine=quarantine_sink(quarantine), commit_sinks=[commit_log_sink(commits, "txn-enricher")],
+        available_now=True,
+    )
+    assert spark.read.parquet(quarantine).count() == transactions.transaction_message_quarantine(spark, tables).count()
+    latest = spark.read.parquet(commits).groupBy("partition").agg(F.max("committed_offset").alias("c"))
+    ends = transactions.txn_records(spark, tables, "partition", "offset").groupBy("partition").agg(
+        (F.max("offset") + 1).alias("e"))
+    assert {(r.partition, r.c) for r in latest.collect()} == {(r.partition, r.e) for r in ends.collect()}
+    counts = spark.read.parquet(audit).collect()
+    assert len(counts) == 3 and all(r.cached_count == r.live_count for r in counts)
+
+
+def test_starting_offsets_from_restart_positions(spark, root):
+    positions = topics.restart_offsets(spark, os.path.join(root, "sf0.01")).filter("group_id = 'txn-enricher'")
+    spec = json.loads(streams.starting_offsets(positions))
+    assert list(spec) == ["txn-events"]
+    assert {int(p): o for p, o in spec["txn-events"].items()} == {
+        r.partition: r.start_offset for r in positions.collect()}
+
+
+def test_word_stream_counts_and_ranges_cover_the_log(spark, root):
+    folder = stage_log(spark, "word_topic", root, 3)
+    counts, ranges = fresh(), fresh()
+    stream = streams.log_table_stream(spark, folder, max_files_per_trigger=1)
+    jobs.kafka_token_count_job(stream, os.path.join(fresh(), "ckpt"), count_sinks=[partition_sink(counts)],
+                               range_sinks=[partition_sink(ranges)], available_now=True)
+    tables = os.path.join(root, "sf0.001")
+    want = {(r.token, r["count"]) for r in topics.kafka_token_counts(spark, tables).groupBy("token").agg(
+        F.sum("count").alias("count")).collect()}
+    got = {(r.token, r["count"]) for r in spark.read.parquet(counts).groupBy("token").agg(
+        F.sum("count").alias("count")).collect()}
+    assert got == want
+    total = spark.read.parquet(ranges).agg(F.sum("records")).collect()[0][0]
+    assert total == transactions.read_table(spark, tables, "word_topic").count()

@@ -22,6 +22,7 @@ from tributary.operators import offsets as off
 from tributary.operators import ordered
 from tributary.operators import relational as rel
 from tributary.plans import topics
+from tributary.sinks.keyed import KeyedStore
 from tributary.sources.tables import read_table
 
 TXN_BATCH_SECONDS = 1
@@ -494,6 +495,24 @@ def current_history(loads: DataFrame) -> DataFrame:
     )
 
 
+def history_store(path: str) -> KeyedStore:
+    """A keyed store holding the merged history: rows replaced by ``txnno``,
+    the latest load winning (then the larger amount, nulls last, then the
+    larger customer), whatever order the loads are written in."""
+    rest = [c for c in HISTORY_COLUMNS if c not in ("txnno", "loaded_at", "amount", "custno")]
+    return KeyedStore(path, "txnno", order=("loaded_at", "_has_amount", "amount", "custno", *rest), batch_first=False)
+
+
+def write_history_loads(store: KeyedStore, loads: DataFrame, batch_id: int) -> None:
+    """Merge one batch of history loads into ``store``."""
+    store.write_batch(loads.select(*HISTORY_COLUMNS).withColumn("_has_amount", F.col("amount").isNotNull()), batch_id)
+
+
+def read_history(store: KeyedStore, spark: SparkSession) -> DataFrame:
+    """The merged history table held by ``store``."""
+    return store.read(spark).select(*HISTORY_COLUMNS)
+
+
 def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history loads merged into one current row per transaction number."""
     return current_history(history(spark, tables_dir, *HISTORY_COLUMNS))

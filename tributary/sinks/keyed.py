@@ -33,16 +33,21 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 class KeyedStore:
-    """Latest row per key over batches written under ``path``."""
+    """Latest row per key over batches written under ``path``.
 
-    def __init__(self, path: str, key: str, order: Sequence[str] = ()):
+    By default a later batch wins, then ``order``.  With ``batch_first`` off
+    the winner is decided by ``order`` alone (for example a load time), so
+    batches may arrive in any order and replaying them changes nothing."""
+
+    def __init__(self, path: str, key: str, order: Sequence[str] = (), batch_first: bool = True):
         self.path = path.rstrip("/")
         self.key = key
         self.order = tuple(order)
+        self.ranking = ("batch_id", *self.order) if batch_first else (*self.order, "batch_id")
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        reduced = latest_per_key(rows, self.key, ("batch_id", *self.order))
+        reduced = latest_per_key(rows, self.key, self.ranking)
         (
             reduced.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -53,7 +58,7 @@ class KeyedStore:
     def read(self, spark: SparkSession) -> DataFrame:
         """Current documents (with the ``batch_id`` that wrote each)."""
         log = spark.read.parquet(f"{self.path}/log")
-        return latest_per_key(log, self.key, ("batch_id", *self.order))
+        return latest_per_key(log, self.key, self.ranking)
 
     def compact(self, spark: SparkSession, snapshot_id: int) -> DataFrame:
         """Write the current state as one snapshot and return it."""

@@ -86,6 +86,19 @@ def kafka_options(servers: str | list[str], topics: str | list[str], starting_of
     return opts
 
 
+def starting_offsets(positions: DataFrame) -> str:
+    """``startingOffsets`` for the Kafka source from stored restart positions
+    (``topic, partition, start_offset``), so a restarted job resumes where its
+    group stopped instead of at the earliest or latest offset.  One row per
+    topic partition reaches the driver."""
+    import json
+
+    spec: dict[str, dict[str, int]] = {}
+    for row in positions.select("topic", "partition", "start_offset").collect():
+        spec.setdefault(row.topic, {})[str(row.partition)] = int(row.start_offset)
+    return json.dumps(spec, sort_keys=True)
+
+
 def kafka_stream(spark: SparkSession, servers: str | list[str], topics: str | list[str],
                  starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
                  extra: Mapping[str, str] | None = None) -> DataFrame:
