@@ -9,7 +9,7 @@ JVM, and the plan has no shuffle.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +96,31 @@ def explode_records(df: DataFrame, array_col: Column | str, keep: Sequence[str],
     return df.select(*keep, F.explode(arr).alias(element))
 
 
+def flatten(df: DataFrame, paths: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """Lift nested fields to top-level columns: ``{alias: "res.location.city"}``.
+    A missing or null parent gives null; a struct-valued path (such as a
+    time-zone struct) stays a struct."""
+    return df.select(*keep, *[F.col(path).alias(alias) for alias, path in paths.items()])
+
+
+# Nested fields of one exploded profile user (``res``) and their flat names.
+PROFILE_PATHS = {
+    "username": "res.login.username",
+    "first": "res.name.first",
+    "age": "res.dob.age",
+    "dob_text": "res.dob.date",
+    "email": "res.email",
+    "uscity": "res.location.city",
+    "latitude": "res.location.coordinates.latitude",
+    "longitude": "res.location.coordinates.longitude",
+    "country": "res.location.country",
+    "state": "res.location.state",
+    "timezone_offset": "res.location.timezone.offset",
+    "timezone_description": "res.location.timezone.description",
+    "cell": "res.cell",
+}
+
+
 def profile_rows(records: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Every user element of every usable response as one flat row with the
     cleaned fields and the age flag, before any age filter or keyed write."""
@@ -105,33 +130,30 @@ def profile_rows(records: DataFrame, as_of: dt.date | str | None = None) -> Data
         F.col("msg.results"),
         keep=["partition", "offset", "timestamp", "page"],
     )
-    res = F.col("res")
+    flat = flatten(exploded, PROFILE_PATHS, keep=["partition", "offset", "position", "timestamp", "page"])
     as_of_col = pf.as_of_date(as_of)
-    lat = res.getField("location").getField("coordinates").getField("latitude")
-    lon = res.getField("location").getField("coordinates").getField("longitude")
-    dobdt = pf.iso_date(res.getField("dob").getField("date"))
-    age = res.getField("dob").getField("age")
-    return exploded.select(
-        F.col("partition"),
-        F.col("offset"),
+    dobdt = pf.iso_date(F.col("dob_text"))
+    return flat.select(
+        "partition",
+        "offset",
         F.col("position").cast("int").alias("position"),
         batch_of(F.col("timestamp"), 1).alias("batch_id"),
-        F.col("timestamp"),
-        res.getField("login").getField("username").alias("username"),
-        F.col("page"),
-        res.getField("name").getField("first").alias("first"),
-        age.alias("age"),
-        res.getField("email").alias("email"),
-        res.getField("location").getField("city").alias("uscity"),
-        lat.alias("latitude"),
-        lon.alias("longitude"),
-        res.getField("location").getField("country").alias("country"),
-        res.getField("location").getField("state").alias("state"),
-        res.getField("location").getField("timezone").getField("offset").alias("timezone_offset"),
-        res.getField("location").getField("timezone").getField("description").alias("timezone_description"),
-        pf.coordinates(lat, lon).alias("coordinates"),
-        res.getField("cell").alias("cell"),
-        pf.clean_phone(res.getField("cell")).alias("cellnumber"),
+        "timestamp",
+        "username",
+        "page",
+        "first",
+        "age",
+        "email",
+        "uscity",
+        "latitude",
+        "longitude",
+        "country",
+        "state",
+        "timezone_offset",
+        "timezone_description",
+        pf.coordinates(F.col("latitude"), F.col("longitude")).alias("coordinates"),
+        "cell",
+        pf.clean_phone(F.col("cell")).alias("cellnumber"),
         dobdt.alias("dobdt"),
-        pf.age_flag(dobdt, age, as_of_col).alias("ageflag"),
+        pf.age_flag(dobdt, F.col("age"), as_of_col).alias("ageflag"),
     )
