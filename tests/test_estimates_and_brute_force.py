@@ -15,6 +15,7 @@ from tests.compare import diff_rows, duck, normalise
 from tributary.functions.pyjson import member_types_of
 from tributary.functions.unicode import normal_tokens_of
 from tributary.plans import landed, profiles, reference_sql, topics, transactions
+from tributary.sinks.history import SnapshotStore
 
 FOLDERS = ("sf0.01", "odd")
 
@@ -226,3 +227,18 @@ def test_change_history_blocks_do_not_change_versions(spark, root, folder, block
     got = normalise(profiles.change_history(rows, block_batches=block).collect())
     want = normalise(duck(tables).execute(reference_sql.all_sql()["profile_change_history"]).fetchall())
     assert not diff_rows(got, want)
+
+
+def test_change_history_merged_batch_by_batch_matches_whole(spark, root, tmp_path):
+    tables = os.path.join(root, "sf0.01")
+    rows = profiles.flat_rows(spark, tables).filter("username is not null")
+    cuts = sorted({r.batch_id for r in rows.select("batch_id").distinct().collect()})
+    edges = [cuts[0], cuts[len(cuts) // 3], cuts[2 * len(cuts) // 3], cuts[-1] + 1]
+    store = SnapshotStore(str(tmp_path / "history"), profiles.merge_change_history)
+    for i in range(3):
+        part = rows.filter((F.col("batch_id") >= edges[i]) & (F.col("batch_id") < edges[i + 1]))
+        store.write_batch(part, i)
+    store.write_batch(rows.filter((F.col("batch_id") >= edges[1]) & (F.col("batch_id") < edges[2])), 1)
+    got = normalise(store.read(spark).collect())
+    want = normalise(profiles.profile_change_history(spark, tables).collect())
+    assert not diff_rows(got, want)

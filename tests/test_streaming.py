@@ -15,6 +15,7 @@ from tributary.operators import text as ops
 from tests.compare import diff_rows, normalise
 from tributary.plans import profiles, topics, transactions
 from tributary.sinks.batch import commit_log_sink, partition_sink, quarantine_sink, text_pairs_sink
+from tributary.sinks.history import SnapshotStore
 from tributary.sinks.keyed import KeyedStore
 from tributary.sources import streams
 from tributary.streaming import jobs
@@ -167,12 +168,15 @@ def test_profile_stream_upserts_latest_documents(spark, root):
     tables = os.path.join(root, "sf0.001")
     store = KeyedStore(fresh(), "custid")
     quarantine = fresh()
+    history = SnapshotStore(fresh(), profiles.merge_change_history)
     stream = streams.log_table_stream(spark, folder, max_files_per_trigger=1)
     jobs.profile_document_job(stream, store, os.path.join(fresh(), "ckpt"), as_of="2026-03-02",
-                              quarantine=quarantine_sink(quarantine), available_now=True)
+                              quarantine=quarantine_sink(quarantine), history=history, available_now=True)
     got = {r.custid for r in store.read(spark).collect()}
     want = {r.custid for r in profiles.profile_documents(spark, tables).collect()}
     assert got == want
+    versions = history.read(spark)
+    assert versions.filter("valid_to is null").count() == versions.select("username").distinct().count()
     rejected = spark.read.parquet(quarantine).count()
     assert rejected == profiles.profile_message_quarantine(spark, tables).count()
 
