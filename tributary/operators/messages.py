@@ -28,14 +28,26 @@ def message_values(records: DataFrame, keep: Sequence[str] = ("topic", "partitio
     return records.select(*keep, utf8_text(F.col("value")).alias("value"))
 
 
+def parse_transactions(records: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset", "timestamp"),
+                       amount_type: T.DataType = T.DoubleType()) -> DataFrame:
+    """Each record with its text (``_text``) and decoded struct (``_msg``),
+    parsed once; :func:`decoded_from` and :func:`rejects_from` derive the
+    decoded rows and the rejects from it."""
+    text = utf8_text(F.col("value"))
+    return js.decode_once(records, keep, text, js.parse(text, js.transaction_schema(amount_type)))
+
+
 def decode_transactions(records: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset", "timestamp"),
                         amount_type: T.DataType = T.DoubleType()) -> DataFrame:
     """One row per record: the six message fields and ``corrupt``.  A record is
     usable when its value is one complete JSON object in which ``custid``
     (if present and not null) is an integer and ``transactamt`` a number; for
     any other record every decoded field is null and ``corrupt`` is true."""
-    text = utf8_text(F.col("value"))
-    staged = js.decode_once(records, keep, text, js.parse(text, js.transaction_schema(amount_type)))
+    return decoded_from(parse_transactions(records, keep, amount_type), keep)
+
+
+def decoded_from(staged: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Decoded transaction rows of :func:`parse_transactions` output."""
     ok = js.parsed_ok(F.col("_text"), F.col("_msg"))
     return staged.select(
         *keep,
@@ -53,8 +65,11 @@ def usable_transactions(records: DataFrame, keep: Sequence[str] = ("topic", "par
 def transaction_rejects(records: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
     """Unusable records with the first reason: ``null_value``, ``not_json``
     (empty, cut off, plain text) or ``bad_type``."""
-    text = utf8_text(F.col("value"))
-    staged = js.decode_once(records, keep, text, js.parse(text, js.transaction_schema()))
+    return rejects_from(parse_transactions(records, keep), keep)
+
+
+def rejects_from(staged: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Rejected transaction records of :func:`parse_transactions` output."""
     reason = js.reject_reason(F.col("_text"), js.parsed_ok(F.col("_text"), F.col("_msg")))
     return staged.select(*keep, reason.alias("reason"), F.col("_text").alias("value")).filter(
         F.col("reason").isNotNull()
@@ -63,7 +78,10 @@ def transaction_rejects(records: DataFrame, keep: Sequence[str] = ("topic", "par
 
 # ---------------------------------------------------------------- profiles
 
-def _profile_parsed(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+def parse_profiles(records: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp")) -> DataFrame:
+    """Each profile record with its text, decoded struct and usability
+    (``_ok``), parsed once; the usable responses, rejects and flat rows are
+    all derived from this."""
     text = utf8_text(F.col("value"))
     staged = js.decode_once(records, keep, text, js.parse(text, js.profile_schema()))
     ok = js.parsed_ok(F.col("_text"), F.col("_msg")) & ~js.profile_has_bad_text(F.col("_msg"))
@@ -74,12 +92,21 @@ def usable_profiles(records: DataFrame, keep: Sequence[str] = ("partition", "off
     """Usable profile responses with their decoded struct ``msg``: complete
     JSON objects whose read fields have their JSON types (a string age or an
     object where text is expected rejects the whole response)."""
-    return _profile_parsed(records, keep).filter("_ok").select(*keep, F.col("_msg").alias("msg"))
+    return usable_from(parse_profiles(records, keep), keep)
+
+
+def usable_from(staged: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp")) -> DataFrame:
+    """Usable responses of :func:`parse_profiles` output."""
+    return staged.filter("_ok").select(*keep, F.col("_msg").alias("msg"))
 
 
 def profile_rejects(records: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Unusable profile responses with the first reason."""
-    staged = _profile_parsed(records, keep)
+    return profile_rejects_from(parse_profiles(records, keep), keep)
+
+
+def profile_rejects_from(staged: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """Rejected responses of :func:`parse_profiles` output."""
     reason = js.reject_reason(F.col("_text"), F.col("_ok"))
     return staged.select(*keep, reason.alias("reason"), F.col("_text").alias("value")).filter(
         F.col("reason").isNotNull()
@@ -124,7 +151,11 @@ PROFILE_PATHS = {
 def profile_rows(records: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Every user element of every usable response as one flat row with the
     cleaned fields and the age flag, before any age filter or keyed write."""
-    usable = usable_profiles(records)
+    return rows_from(usable_profiles(records), as_of)
+
+
+def rows_from(usable: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Flat rows of usable responses (``partition, offset, timestamp, msg``)."""
     exploded = explode_records(
         usable.withColumn("page", F.col("msg.info.page")),
         F.col("msg.results"),
