@@ -35,8 +35,13 @@ def spread(df: DataFrame) -> DataFrame:
     yields fewer partitions than there are cores (a few large row groups), so
     CPU-heavy parsing is not confined to one task.  Large inputs, which
     already split into more partitions than cores, are left untouched."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
