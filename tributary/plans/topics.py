@@ -186,7 +186,7 @@ def out_of_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "_t", F.unix_micros("timestamp")
     )
     prior = ordered.exclusive_prefix(records, ["topic", "partition"], "offset", "_t", out="_prior", how="max",
-                                     block_size=4096)
+                                     block_size=1 << 20)
     return prior.filter(F.col("_t") < F.col("_prior")).select(
         "topic", "partition", "offset", "timestamp",
         ((F.col("_prior") - F.col("_t")).cast("double") / 1_000_000).alias("lag_seconds"),
