@@ -7,7 +7,7 @@ record timestamp, with the trigger interval of the topic's consuming job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.text import batch_of, utf8_text
@@ -191,3 +191,19 @@ def out_of_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "partition", "offset", "timestamp",
         ((F.col("_prior") - F.col("_t")).cast("double") / 1_000_000).alias("lag_seconds"),
     )
+
+
+def consumer_commit_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits that move a group's position on a partition back below its
+    previous commit (a reset), with how many offsets the group will re-read.
+    Commits are ordered by time, then offset, per group and partition; a
+    commit log holds few rows per partition, so one window per partition is
+    small."""
+    commits = read_table(spark, tables_dir, "consumer_offsets", "group_id", "topic", "partition",
+                         "committed_offset", "committed_at")
+    w = Window.partitionBy("group_id", "topic", "partition").orderBy("committed_at", "committed_offset")
+    with_prev = commits.withColumn("previous_offset", F.lag("committed_offset").over(w))
+    return with_prev.filter(F.col("committed_offset") < F.col("previous_offset")).select(
+        "group_id", "topic", "partition", "committed_at", "committed_offset", "previous_offset",
+        (F.col("previous_offset") - F.col("committed_offset")).alias("rewound_offsets"),
+    )
