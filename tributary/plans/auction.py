@@ -18,7 +18,7 @@ FEED_BATCH_SECONDS = 10
 
 
 def auction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "auction_feed", "value", "received_at")
+    return read_table(spark, tables_dir, "auction_feed", "value", "received_at", spread_out=True)
 
 
 def parsed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ FILE_BATCH_SECONDS = 10
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "landed_lines", "file_path", "file_modified", "value")
+    return read_table(spark, tables_dir, "landed_lines", "file_path", "file_modified", "value", spread_out=True)
 
 
 def with_file_batch(lines: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ CONSUMERS = (
 
 
 def word_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = read_table(spark, tables_dir, "word_topic", "value", "timestamp")
+    records = read_table(spark, tables_dir, "word_topic", "value", "timestamp", spread_out=True)
     return records.select(
         batch_of(F.col("timestamp"), WORD_BATCH_SECONDS).alias("batch_id"),
         F.col("timestamp"),

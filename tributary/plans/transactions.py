@@ -31,7 +31,7 @@ HISTORY_COLUMNS = ("txnno", "txndate", "custno", "amount", "category", "product"
 
 def txn_records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     cols = columns or ("key", "value", "topic", "partition", "offset", "timestamp")
-    return read_table(spark, tables_dir, "txn_topic", *cols)
+    return read_table(spark, tables_dir, "txn_topic", *cols, spread_out="value" in cols)
 
 
 def history(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -126,7 +126,7 @@ def resume_records(spark: SparkSession, tables_dir: str, group_id: str, topic: s
     positions = topics.restart_offsets(spark, tables_dir).filter(
         (F.col("group_id") == group_id) & (F.col("topic") == topic)
     )
-    records = read_table(spark, tables_dir, table, "topic", *columns)
+    records = read_table(spark, tables_dir, table, "topic", *columns, spread_out="value" in columns)
     return off.from_positions(records, positions)
 
 

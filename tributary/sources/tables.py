@@ -46,15 +46,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-# Tables whose rows carry text that jobs parse (JSON, delimited lines); their
-# scans are spread over the cores when they come in few partitions.
-TEXT_TABLES = frozenset({"word_topic", "txn_topic", "profile_topic", "landed_lines", "auction_feed", "documents"})
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str, spread_out: bool | None = None) -> DataFrame:
-    """Read one table; with ``columns`` the scan only reads those."""
-    if spread_out is None:
-        spread_out = name in TEXT_TABLES
+def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str, spread_out: bool = False) -> DataFrame:
+    """Read one table; with ``columns`` the scan only reads those.  Readers
+    whose rows are parsed (JSON messages, delimited or tokenised text) pass
+    ``spread_out`` so that a scan of few row groups is spread over the cores
+    (see :func:`spread`)."""
     df = spark.read.parquet(table_path(tables_dir, name))
     df = df.select(*columns) if columns else df
     return spread(df) if spread_out else df
