@@ -3,6 +3,7 @@ doubles a batch."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tributary.operators import text as ops
 from tests.compare import diff_rows, normalise
 from tributary.plans import profiles, topics, transactions
-from tributary.sinks.batch import commit_log_sink, partition_sink, quarantine_sink, text_pairs_sink
+from tributary.sinks.batch import append_sink, commit_log_sink, partition_sink, quarantine_sink, text_pairs_sink
 from tributary.sinks.history import SnapshotStore
 from tributary.sinks.keyed import KeyedStore
 from tributary.sources import streams
@@ -250,3 +251,50 @@ def test_word_stream_counts_and_ranges_cover_the_log(spark, root):
     assert got == want
     total = spark.read.parquet(ranges).agg(F.sum("records")).collect()[0][0]
     assert total == transactions.read_table(spark, tables, "word_topic").count()
+
+
+class FailingStore(KeyedStore):
+    """A keyed store whose first write fails, after the relational sinks of
+    the batch have written."""
+
+    failed = False
+
+    def write_batch(self, df, batch_id):
+        if not FailingStore.failed:
+            FailingStore.failed = True
+            raise RuntimeError("made-up failure for the test")
+        super().write_batch(df, batch_id)
+
+
+def test_enrichment_replay_after_failure_between_sinks(spark):
+    folder = fresh()
+    t0 = dt.datetime(2026, 3, 2, 9, 0, 0)
+    # Made-up transaction messages for the test; the last one is cut off.
+    values = [
+        '{"custid": 101, "firstname": "Ann", "city": "Austin", "transactamt": 100}',
+        '{"custid": 102, "firstname": "Bo", "city": "Austin", "transactamt": 7}',
+        '{"custid": 101, "firstname": "Ann", "city": "Boston", "transactamt": 30}',
+        '{"custid": 103, "firstname": "Cy", "city": "Boston", "transactamt": 9}',
+        '{"custid":',
+    ]
+    rows = [(None, v.encode(), "txn-events", 0, i, t0 + dt.timedelta(milliseconds=100 * i), 1)
+            for i, v in enumerate(values)]
+    spark.createDataFrame(rows, streams.KAFKA_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "log"))
+    history = spark.createDataFrame(
+        [(1, 101, 10.0, t0), (2, 101, 20.0, t0), (3, 102, 5.0, t0), (4, 104, 1.0, t0)],
+        "txnno long, custno long, amount double, loaded_at timestamp",
+    )
+    plain, safe, docs, ckpt = fresh(), fresh(), fresh(), os.path.join(fresh(), "ckpt")
+    FailingStore.failed = False
+    store = FailingStore(docs, "txnno")
+    with pytest.raises(Exception):
+        jobs.transaction_enrichment_job(streams.log_table_stream(spark, os.path.join(folder, "log")), history, ckpt,
+                                        [append_sink(plain), partition_sink(safe)], document_store=store,
+                                        available_now=True)
+    jobs.transaction_enrichment_job(streams.log_table_stream(spark, os.path.join(folder, "log")), history, ckpt,
+                                    [append_sink(plain), partition_sink(safe)], document_store=store,
+                                    available_now=True)
+    assert spark.read.parquet(plain).count() == 4
+    assert sorted((r.city, r.transactsum) for r in spark.read.parquet(safe).collect()) == [
+        ("Austin", 207.0), ("Boston", 60.0)]
+    assert {r.txnno: r.city for r in store.read(spark).collect()} == {1: "Boston", 2: "Boston", 3: "Austin"}

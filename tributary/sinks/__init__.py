@@ -2,6 +2,7 @@
 are keyed by ``batch_id`` so that a replayed batch replaces its own output."""
 
 from tributary.sinks.batch import (
+    append_sink,
     commit_log_sink,
     console_sink,
     elasticsearch_sink,
@@ -13,6 +14,7 @@ from tributary.sinks.batch import (
 from tributary.sinks.keyed import KeyedStore, upsert_sink
 
 __all__ = [
+    "append_sink",
     "commit_log_sink",
     "console_sink",
     "elasticsearch_sink",
