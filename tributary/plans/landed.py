@@ -135,14 +135,13 @@ def duplicate_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines); only files of one group are compared, never all pairs.
     """
     lines = landed_lines(spark, tables_dir)
-    per_line = lines.groupBy("file_path", "value").agg(F.count("*").alias("n"))
+    per_line = lines.groupBy("file_path", "value").agg(F.count("*").alias("n"), F.max("file_modified").alias("t"))
     h1 = F.xxhash64(F.col("value"), F.col("n")).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("salt"), F.col("n"), F.col("value")).cast("decimal(38,0)")
-    prints = per_line.groupBy("file_path").agg(
-        F.sum(h1).alias("h1"), F.sum(h2).alias("h2"), F.sum("n").alias("lines"), F.count("*").alias("distinct_lines")
+    files = per_line.groupBy("file_path").agg(
+        F.sum(h1).alias("h1"), F.sum(h2).alias("h2"), F.sum("n").alias("lines"), F.count("*").alias("distinct_lines"),
+        F.max("t").alias("t"),
     )
-    times = lines.groupBy("file_path").agg(F.max("file_modified").alias("t"))
-    files = prints.join(times, "file_path")
     content = ["h1", "h2", "lines", "distinct_lines"]
     originals = files.groupBy(*content).agg(
         F.min(F.struct("t", "file_path")).alias("first"), F.count("*").alias("copies")
