@@ -145,9 +145,9 @@ def test_event_time_windows_match_simulated_watermark(spark, root, folder):
             t = None
         if t is not None:
             by_batch[m.batch_id].append((t, m.city, m.transactamt))
-    seen, want = None, defaultdict(lambda: [0.0, 0, False])
+    # Late rows are judged against the watermark of the previous batch.
+    seen, mark, want = None, None, defaultdict(lambda: [0.0, 0, False])
     for b in sorted(by_batch):
-        mark = seen - dt.timedelta(minutes=10) if seen else None
         for t, city, amount in by_batch[b]:
             start = t.replace(second=0, microsecond=0)
             if mark is None or start + dt.timedelta(minutes=1) > mark:
@@ -156,6 +156,7 @@ def test_event_time_windows_match_simulated_watermark(spark, root, folder):
                 if amount is not None:
                     slot[0] += amount
                     slot[2] = True
+        mark = seen - dt.timedelta(minutes=10) if seen else None
         top = max(t for t, _, _ in by_batch[b])
         seen = top if seen is None else max(seen, top)
     got = {(r.window_start, r.city): (r.transactsum, r.messages)

@@ -298,3 +298,19 @@ def test_enrichment_replay_after_failure_between_sinks(spark):
     assert sorted((r.city, r.transactsum) for r in spark.read.parquet(safe).collect()) == [
         ("Austin", 207.0), ("Boston", 60.0)]
     assert {r.txnno: r.city for r in store.read(spark).collect()} == {1: "Boston", 2: "Boston", 3: "Austin"}
+
+
+def test_event_time_stream_matches_batch_form_with_the_same_batches(spark, root):
+    folder = stage_log(spark, "txn_topic", root, 4)
+    parts = sorted(os.listdir(folder))
+    per_file = [transactions.usable_messages(spark.read.parquet(os.path.join(folder, name)))
+                .withColumn("batch_id", F.lit(i).cast("bigint")) for i, name in enumerate(parts)]
+    messages = per_file[0]
+    for frame in per_file[1:]:
+        messages = messages.unionByName(frame)
+    want = normalise(transactions.event_time_window_sums(messages).collect())
+    store = KeyedStore(fresh(), "window_key")
+    stream = streams.log_table_stream(spark, folder, max_files_per_trigger=1)
+    jobs.event_time_window_job(stream, store, os.path.join(fresh(), "ckpt"), available_now=True)
+    got = normalise(store.read(spark).select("window_start", "window_end", "city", "transactsum", "messages").collect())
+    assert not diff_rows(got, want)

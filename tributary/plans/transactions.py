@@ -441,28 +441,42 @@ def inferred_transaction_schema(spark: SparkSession, tables_dir: str) -> DataFra
 
 # ------------------------------------------------------------ event time
 
-def city_event_time_window_sums(spark: SparkSession, tables_dir: str, window_minutes: int = 1,
-                                watermark_minutes: int = 10) -> DataFrame:
-    """Amounts per city in one-minute windows of the message update time, as a
-    stream with a ten-minute watermark computes them when batches arrive in
-    record-time order: the watermark of a batch is the largest update time
-    seen in earlier batches minus ten minutes, and a message whose window
-    ended at or before it is dropped as late."""
-    m = messages(spark, tables_dir).withColumn("event_time", utc_time_of(F.col("updts"))).filter(
-        F.col("event_time").isNotNull()
-    )
+def event_time_window_sums(messages_df: DataFrame, window_minutes: int = 1, watermark_minutes: int = 10) -> DataFrame:
+    """Amounts per city in windows of the message update time, as Structured
+    Streaming computes them when batches (``batch_id``) arrive in order.
+
+    A batch's watermark is the largest update time seen in earlier batches
+    minus ``watermark_minutes``; Spark drops a row as late when its window
+    ended at or before the watermark in effect for the previous batch (the
+    current one only evicts state).  Both marks come from distributed prefix
+    maxima over the batches and an equi-join, not from one ordered pass.
+    """
+    m = messages_df.withColumn("event_time", utc_time_of(F.col("updts"))).filter(F.col("event_time").isNotNull())
     per_batch = m.groupBy("batch_id").agg(F.max("event_time").alias("_max_event")).withColumn("_g", F.lit(0))
-    marks = ordered.exclusive_prefix(per_batch, ["_g"], "batch_id", "_max_event", out="_seen", block_size=86_400,
-                                     how="max")
-    marks = marks.select("batch_id", (F.col("_seen") - F.expr(f"INTERVAL {watermark_minutes} MINUTES")).alias("_wm"))
+    seen = ordered.exclusive_prefix(per_batch, ["_g"], "batch_id", "_max_event", out="_seen", block_size=86_400,
+                                    how="max")
+    seen = ordered.exclusive_prefix(seen.withColumn("_id", F.col("batch_id")), ["_g"], "batch_id", "_id",
+                                    out="_prev", block_size=86_400, how="max")
+    delay = F.expr(f"INTERVAL {watermark_minutes} MINUTES")
+    marks = seen.select("batch_id", "_prev")
+    earlier = seen.select(F.col("batch_id").alias("_prev"), (F.col("_seen") - delay).alias("_wm"))
+    late_marks = marks.join(earlier, "_prev", "left").select("batch_id", "_wm")
     w = F.window("event_time", f"{window_minutes} minutes")
-    windowed = m.join(marks, "batch_id").withColumn("_w", w)
+    windowed = m.join(late_marks, "batch_id").withColumn("_w", w)
     on_time = windowed.filter(F.col("_wm").isNull() | (F.col("_w.end") > F.col("_wm")))
     return on_time.groupBy(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "city").agg(
         F.sum("transactamt").alias("transactsum"), F.count("*").alias("messages")
     )
 
 
+def city_event_time_window_sums(spark: SparkSession, tables_dir: str, window_minutes: int = 1,
+                                watermark_minutes: int = 10) -> DataFrame:
+    """Amounts per city in one-minute windows of the messages' own update
+    time, dropping messages later than a ten-minute watermark, with the
+    1-second record-time batches of the transaction stream."""
+    return event_time_window_sums(messages(spark, tables_dir), window_minutes, watermark_minutes)
+
+
 # ------------------------------------------------------------ history
 
 def history_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
