@@ -314,3 +314,24 @@ def test_event_time_stream_matches_batch_form_with_the_same_batches(spark, root)
     jobs.event_time_window_job(stream, store, os.path.join(fresh(), "ckpt"), available_now=True)
     got = normalise(store.read(spark).select("window_start", "window_end", "city", "transactsum", "messages").collect())
     assert not diff_rows(got, want)
+
+
+def test_running_total_streams_end_in_the_batch_totals(spark, root):
+    folder = fresh()
+    # Made-up course lines for the test.
+    stage_text_files(folder, [["spark kafka spark", " hive "], ["spark", ""], ["kafka  x "]])
+    store = KeyedStore(fresh(), "group_key")
+    jobs.running_token_totals_job(streams.file_lines(spark, folder, max_files_per_trigger=1), store,
+                                  os.path.join(fresh(), "ckpt"), available_now=True)
+    got = {r.coursename: r["count"] for r in store.read(spark).collect()}
+    assert got == {"spark": 3, "kafka": 2, "": 3, "hive": 1, "x": 1}
+
+    log = stage_log(spark, "txn_topic", root, 3)
+    tables = os.path.join(root, "sf0.001")
+    cities = KeyedStore(fresh(), "group_key")
+    jobs.city_running_totals_job(streams.log_table_stream(spark, log, max_files_per_trigger=1),
+                                 transactions.history(spark, tables), cities, os.path.join(fresh(), "ckpt"),
+                                 available_now=True)
+    got = normalise(cities.read(spark).select("city", "transactsum", "joined_rows").collect())
+    want = normalise(transactions.city_running_totals(spark, tables).collect())
+    assert not diff_rows(got, want)
