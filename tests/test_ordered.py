@@ -46,7 +46,7 @@ def test_exclusive_prefix_matches_a_sorted_pass(spark, rows, block):
 def test_top_k_matches_sorting(spark, rows, k):
     df = spark.createDataFrame(rows, "g int, key string, n int")
     got = {(r.g, r["rank"], r.key) for r in ordered.top_k(
-        df, ["g"], [F.col("n").desc(), F.col("key").asc()], k, spread="key", buckets=3).collect()}
+        df, ["g"], [F.col("n").desc(), F.col("key").asc()], k).collect()}
     want = set()
     by_group = defaultdict(list)
     for g, key, n in rows:

@@ -48,17 +48,12 @@ def exclusive_prefix_sum(df: DataFrame, group: Sequence[str], order: str, value:
     return exclusive_prefix(df, group, order, value, out, block_size, "sum")
 
 
-def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank",
-          spread: str | None = None, buckets: int = 64) -> DataFrame:
+def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """First ``k`` rows of each group under ``order`` (a total order), with
-    ``rank`` 1..k.  With ``spread`` (a column that varies within a group) the
-    rows are first ranked within ``buckets`` sub-groups of each group, so a
-    group with many rows is cut to ``k * buckets`` candidates before the final
-    ranking."""
-    if spread is not None:
-        sub = F.pmod(F.xxhash64(F.col(spread)), F.lit(buckets))
-        w_sub = Window.partitionBy(*group, sub).orderBy(*order)
-        df = df.withColumn("_pre", F.row_number().over(w_sub)).filter(F.col("_pre") <= k).drop("_pre")
+    ``rank`` 1..k.  Spark plans ``row_number() <= k`` with a partial
+    per-partition limit before the shuffle on ``group`` (``WindowGroupLimit``),
+    so a group receives at most ``k`` rows from each input partition however
+    many rows it has."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)
 

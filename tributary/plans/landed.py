@@ -50,9 +50,7 @@ def top_tokens_per_batch(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
     """The ``k`` most frequent tokens of each batch; ties by token in UTF-8
     byte order (Spark's binary string order)."""
     counts = file_token_counts(spark, tables_dir)
-    ranked = ordered.top_k(
-        counts, ["batch_id"], [F.col("count").desc(), F.col("coursename").asc()], k, spread="coursename"
-    )
+    ranked = ordered.top_k(counts, ["batch_id"], [F.col("count").desc(), F.col("coursename").asc()], k)
     return ranked.select("batch_id", F.col("rank").cast("int").alias("rank"), "coursename", "count")
 
 

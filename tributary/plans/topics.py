@@ -122,8 +122,9 @@ def hot_message_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 
     One aggregate per ``(topic, key)`` feeds both the ranking and the topic
     totals (so the topics are scanned once); the null key is ranked last and
-    dropped after ranking.  Keys are ranked first inside hash buckets of each
-    topic, so no task ranks all keys of a topic."""
+    dropped after ranking.  The ranking keeps at most ``k`` keys per topic
+    from each partition before its shuffle, so no task ranks all keys of a
+    topic."""
     records = all_topics(spark, tables_dir, "topic", "key")
     per_key = records.groupBy("topic", "key").agg(F.count("*").alias("records"))
     per_topic = per_key.groupBy("topic").agg(F.sum("records").alias("_topic_records"))
@@ -132,7 +133,6 @@ def hot_message_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
         ["topic"],
         [F.col("key").isNull().asc(), F.col("records").desc(), F.col("key").asc()],
         k,
-        spread="key",
     ).filter(F.col("key").isNotNull())
     return ranked.join(per_topic, "topic").select(
         "topic",
