@@ -7,9 +7,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.compare import diff_rows, normalise
-from tributary.plans import auction, landed, profiles, transactions
+from tributary.plans import auction, landed, profiles, topics, transactions
 
 FOLDERS = ("sf0.01", "odd")
 
@@ -91,3 +92,26 @@ def test_results_do_not_depend_on_shuffle_width(spark, root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert not diff_rows(narrow, wide)
+
+
+@pytest.mark.parametrize("name", ["file_token_counts", "windowed_token_counts", "late_transactions",
+                                  "city_event_time_window_sums", "profile_flat_rows", "history_snapshot_counts"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, root, name):
+    job = {"file_token_counts": landed.file_token_counts, "windowed_token_counts": topics.windowed_token_counts,
+           "late_transactions": transactions.late_transactions,
+           "city_event_time_window_sums": transactions.city_event_time_window_sums,
+           "profile_flat_rows": profiles.profile_flat_rows,
+           "history_snapshot_counts": transactions.history_snapshot_counts}[name]
+    tables = os.path.join(root, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = job(spark, tables)
+            cols = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+                    for f in df.schema.fields]
+            results.append(normalise(df.select(*cols).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert not diff_rows(results[0], results[1]) and not diff_rows(results[0], results[2])
