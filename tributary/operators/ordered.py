@@ -2,8 +2,10 @@
 
 A window over a whole group (``Window.partitionBy(g).orderBy(o)``) sends the
 group to one task.  When a group can be huge (one topic partition, one busy
-key) the operators below work in two levels: first over coarse *blocks* of the
-ordering key, where each group has few rows, then inside each block.
+key) the prefix operators below work in two levels: first over coarse
+*blocks* of the ordering key, where each group has few rows, then inside each
+block.  Top-k needs no such help: Spark limits each partition to ``k`` rows
+per group before the shuffle.
 """
 
 from __future__ import annotations
