@@ -175,3 +175,17 @@ def test_member_types_keep_repeated_names():
     ]
     assert member_types_of("[1, 2]") is None
     assert member_types_of('{"a": NaN}') is None
+
+
+def test_profile_text_fields_reject_objects_but_keep_json_looking_strings(spark):
+    # Made-up profile responses for the test.
+    values = [
+        json.dumps({"results": [{"login": {"username": "a"}, "email": "{\"x\": 1}"}]}),
+        json.dumps({"results": [{"login": {"username": "b"}, "email": {"x": 1}}]}),
+        json.dumps({"results": [{"login": {"username": "c"}, "cell": ["1", "2"]}]}),
+        json.dumps({"results": [{"login": {"username": "d"}, "cell": "[not json"}]}),
+    ]
+    rows = {r.username: r.email for r in msg.profile_rows(kafka_rows(spark, values), as_of="2026-03-02").collect()}
+    assert rows == {"a": '{"x": 1}', "d": None}
+    rejects = {r.offset: r.reason for r in msg.profile_rejects(kafka_rows(spark, values), keep=("offset",)).collect()}
+    assert rejects == {1: "bad_type", 2: "bad_type"}

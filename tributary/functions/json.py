@@ -149,28 +149,61 @@ def is_json_object(text: Column) -> Column:
     return parsed_ok(text, loose)
 
 
-def _holds_structure(text: Column) -> Column:
-    """A string field that came from a JSON object or array (``from_json``
-    renders those as their JSON text)."""
+def _starts_structure(text: Column) -> Column:
+    """A string field that may have come from a JSON object or array
+    (``from_json`` renders those as their JSON text)."""
     head = F.substring(F.ltrim(text), 1, 1)
-    return ((head == "{") | (head == "[")) & F.try_parse_json(text).isNotNull()
-
-
-def profile_has_bad_text(parsed: Column) -> Column:
-    """Some user element holds an object or array in a text field."""
-    def element_bad(user: Column) -> Column:
-        checks = []
-        for path in PROFILE_TEXT_FIELDS:
-            field = user
-            for part in path.split("."):
-                field = field.getField(part)
-            checks.append(F.coalesce(_holds_structure(field), F.lit(False)))
-        out = checks[0]
-        for check in checks[1:]:
-            out = out | check
-        return out
-
-    return F.coalesce(F.exists(parsed.getField("results"), element_bad), F.lit(False))
+    return (head == "{") | (head == "[")
+
+
+def _variant_user_schema() -> T.StructType:
+    """The profile user schema with every text field read as a variant, so its
+    JSON type is known exactly."""
+    def relax(dt: T.DataType) -> T.DataType:
+        if isinstance(dt, T.StructType):
+            return T.StructType([T.StructField(f.name, relax(f.dataType)) for f in dt.fields
+                                 if not isinstance(f.dataType, T.LongType)])
+        return T.VariantType()
+
+    return relax(profile_user_schema())
+
+
+def _field(user: Column, path: str) -> Column:
+    for part in path.split("."):
+        user = user.getField(part)
+    return user
+
+
+def _any(checks: list[Column]) -> Column:
+    out = checks[0]
+    for check in checks[1:]:
+        out = out | check
+    return out
+
+
+def profile_has_bad_text(parsed: Column, text: Column) -> Column:
+    """Some user element holds an object or array in a text field.
+
+    Text fields are read as strings, which keeps a number's literal text; a
+    field whose string starts with ``{`` or ``[`` is only a candidate, and for
+    those rare records the fields are read again as variants, whose JSON type
+    decides.  ``CASE`` evaluates the second read only for candidates."""
+    def candidate(user: Column) -> Column:
+        return _any([F.coalesce(_starts_structure(_field(user, p)), F.lit(False)) for p in PROFILE_TEXT_FIELDS])
+
+    def structured(user: Column) -> Column:
+        def is_structure(v: Column) -> Column:
+            t = F.schema_of_variant(v)
+            return F.coalesce(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(False))
+
+        return _any([is_structure(_field(user, p)) for p in PROFILE_TEXT_FIELDS])
+
+    exact = F.from_json(text, T.StructType([T.StructField("results", T.ArrayType(_variant_user_schema()))]),
+                        {"mode": "PERMISSIVE"})
+    has_candidate = F.coalesce(F.exists(parsed.getField("results"), candidate), F.lit(False))
+    return F.when(has_candidate, F.coalesce(F.exists(exact.getField("results"), structured), F.lit(False))).otherwise(
+        F.lit(False)
+    )
 
 
 def reject_reason(value_text: Column, strict_ok: Column) -> Column:

@@ -84,7 +84,7 @@ def parse_profiles(records: DataFrame, keep: Sequence[str] = ("partition", "offs
     all derived from this."""
     text = utf8_text(F.col("value"))
     staged = js.decode_once(records, keep, text, js.parse(text, js.profile_schema()))
-    ok = js.parsed_ok(F.col("_text"), F.col("_msg")) & ~js.profile_has_bad_text(F.col("_msg"))
+    ok = js.parsed_ok(F.col("_text"), F.col("_msg")) & ~js.profile_has_bad_text(F.col("_msg"), F.col("_text"))
     return staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 
