@@ -20,6 +20,7 @@ from tributary.sinks.history import SnapshotStore
 from tributary.sinks.keyed import KeyedStore
 from tributary.sources import streams
 from tributary.streaming import jobs
+from tributary.streaming.progress import progress_frame
 
 
 def fresh() -> str:
@@ -335,3 +336,13 @@ def test_running_total_streams_end_in_the_batch_totals(spark, root):
     got = normalise(cities.read(spark).select("city", "transactsum", "joined_rows").collect())
     want = normalise(transactions.city_running_totals(spark, tables).collect())
     assert not diff_rows(got, want)
+
+
+def test_progress_rows_account_for_every_record(spark, root):
+    folder = stage_log(spark, "word_topic", root, 3)
+    query = jobs.kafka_token_count_job(streams.log_table_stream(spark, folder, max_files_per_trigger=1),
+                                       os.path.join(fresh(), "ckpt"), available_now=True)
+    progress = progress_frame(spark, query)
+    assert progress.filter("input_rows > 0").count() == 3
+    total = progress.agg(F.sum("input_rows")).collect()[0][0]
+    assert total == spark.read.parquet(os.path.join(root, "sf0.001", "word_topic.parquet")).count()
