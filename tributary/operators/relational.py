@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tributary.operators.ordered import exclusive_prefix_sum
-from tributary.streaming.checkpoints import checkpoint_dir
+from tributary.streaming.checkpoints import cut_lineage
 
 JOINED_COLUMNS = ("txnno", "custid", "city", "firstname", "amount", "transactamt")
 
@@ -127,12 +127,10 @@ def snapshot(static: DataFrame) -> DataFrame:
     """The static side as read at start, held across batches and never
     refreshed.
 
-    With a checkpoint folder it is written there once (a reliable checkpoint:
-    it survives lost executors, and a later read of the table by path neither
-    matches it as a cached plan nor changes it); otherwise it is persisted."""
-    if checkpoint_dir(static.sparkSession) is not None:
-        return static.checkpoint(eager=True)
-    return static.persist()
+    It is written once to the checkpoint folder: it survives lost executors,
+    and a later read of the table by path neither matches it as a cached plan
+    nor changes it."""
+    return cut_lineage(static)
 
 
 def snapshot_counts(cached: DataFrame, live: DataFrame) -> DataFrame:

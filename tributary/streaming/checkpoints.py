@@ -1,13 +1,15 @@
-"""Checkpoint locations.
+"""Checkpoint locations and staged tables.
 
-Lineage is cut with reliable ``DataFrame.checkpoint()`` into the folder the
-cluster names in ``spark.checkpoint.dir`` (shared storage, so a lost executor
-does not lose the data).  Streaming queries keep their offsets and state
-under a checkpoint location given by the caller, or under that same folder.
+Lineage is cut either with reliable ``DataFrame.checkpoint()`` or with a
+Parquet table, both in the folder the cluster names in
+``spark.checkpoint.dir`` (shared storage, so a lost executor does not lose the
+data).  Only a session whose executors are threads of this very process
+(``local[n]``) may leave the setting out; it then gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,34 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
+def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder: the one already set on the context,
-    else ``spark.checkpoint.dir`` (which is then set on the context)."""
+    else ``spark.checkpoint.dir`` (which is then set on the context).  Raises
+    ``ValueError`` on a cluster that names none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    folder = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not folder:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the whole cluster shares")
+        folder = tempfile.mkdtemp(prefix="tributary-checkpoints-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed reliably when the session has a checkpoint folder;
-    unchanged (lineage kept) when it has none."""
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    """``df`` checkpointed reliably."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def query_checkpoint(spark: SparkSession, name: str, location: str | None = None) -> str:
-    """Checkpoint location of a streaming query: ``location`` when given, else
-    a fresh folder for ``name`` under the session's checkpoint folder."""
-    if location:
-        return location
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise ValueError(f"no checkpoint location for {name}: pass one or set {CHECKPOINT_CONF}")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` written as a Parquet table under the checkpoint folder and read
+    back: computed once, with pruned columns and a known size for later
+    joins."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
