@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 KEY = ("_id", "_text_hash")
 
 
-def keyed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``text`` and the two never-null :data:`KEY` columns."""
-    return docs.select(
-        F.col(doc_id).alias("doc_id"),
-        F.col(text).alias("text"),
+def key_columns(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
+    """The two :data:`KEY` columns, which are never null."""
+    return [
         F.coalesce(F.col(doc_id).cast("bigint"), F.lit(-1)).alias(KEY[0]),
         F.xxhash64(F.col(doc_id).isNull(), F.col(text)).alias(KEY[1]),
-    )
+    ]
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the :data:`KEY` columns."""
+    return docs.select("doc_id", "text", *key_columns())
 
 
 def utf8(text: str) -> Column:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.rows import KEY, utf8
+from tributary.llm.rows import KEY, key_columns, utf8
 from tributary.sources.tables import read_table
 from tributary.streaming.checkpoints import checkpoint_dir, staged
 
@@ -111,8 +111,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, captured:
         F.col("page_id").cast("bigint").alias("page_id"),
         "url",
         F.col("html").alias("text"),
-        F.coalesce(F.col("page_id").cast("bigint"), F.lit(-1)).alias(KEY[0]),
-        F.xxhash64(F.col("page_id").isNull(), F.col("html")).alias(KEY[1]),
+        *key_columns("page_id", "html"),
     )
     headers = staged(digests(rows))
     size = headers.agg(F.avg(F.col("payload_bytes") + 500)).first()[0] or 1
