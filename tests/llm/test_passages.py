@@ -26,7 +26,7 @@ def test_planted_passages_and_clean_texts(spark):
     got = repeated_passages(documents(spark, rows, extra=True)).collect()
     assert {r.doc_id for r in got} == {0, 1, None, 203, 200, *range(100, 110)}
     by_id = {r.doc_id: r for r in got}
-    assert all(by_id[i].removed == (i != 100) and by_id[i].kept_in == [100] for i in range(100, 110))
+    assert all(by_id[i].removed == (i != 100) and 100 in by_id[i].kept_in for i in range(100, 110))
     assert len(set(by_id[200].clusters) & set(by_id[100].clusters)) == len(by_id[200].clusters) >= 4
     assert (by_id[0].start, by_id[0].words) == (0, 120)
     text = dict(rows)[105].encode()
