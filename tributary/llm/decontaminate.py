@@ -81,9 +81,10 @@ def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
         items.select(F.size("shingles").alias("size"), F.posexplode("shingles").alias("offset", "shingle"))
         .groupBy("shingle").agg(F.collect_set(F.struct("offset", "size")).alias("places"))
     )
-    # The shingle comes first: it decides for nearly all rows.
+    # Outer, or Spark would filter on the array's size first, and compute it anew for every element to do so.
     hits = (
-        with_shingles(docs).select(*KEY, F.size("shingles").alias("_all"), F.posexplode("shingles").alias("at", "shingle"))
+        with_shingles(docs)
+        .select(*KEY, F.size("shingles").alias("_all"), F.posexplode_outer("shingles").alias("at", "shingle"))
         .join(bounded_broadcast(places, MAX_BROADCAST), "shingle")
         .select(*KEY, "_all", "at", F.explode("places").alias("place"))
     )
@@ -107,7 +108,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     texts repeat nothing, and neither do texts shorter than every item.
     Repeated documents are reported once.  Other columns are ignored.
     """
-    items = staged(with_shingles(benchmark.select("item_id", "text").distinct()).filter("size(shingles) > 0"))
+    items = staged(with_shingles(benchmark.select("item_id", "text").distinct())).filter("size(shingles) > 0")
     weights = staged(
         items.select("item_id", F.explode("shingles").alias("shingle")).distinct()
         .groupBy("shingle").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
