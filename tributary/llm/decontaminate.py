@@ -23,6 +23,8 @@ from tributary.streaming.checkpoints import staged
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
+# ASCII white space, punctuation and control characters.
+SEPARATORS = r"[\x00-/:-@\[-`{-\x7F]+"
 # Fingerprints are compared in this many blocks of 4 bits, which find all within
 # 15 bits.  Similar texts of 0.8 differ in about 10.
 BLOCKS = 16
@@ -34,7 +36,7 @@ def with_shingles(df: DataFrame) -> DataFrame:
     """``df`` with ``shingles``, the hashes of the text's five-word shingles in
     order, instead of ``text``.  Case and punctuation don't count; fewer than
     five words are one shingle, and no words none."""
-    words = F.array_remove(F.split(F.lower("text"), r"[\s\p{Punct}]+"), "")
+    words = F.array_remove(F.split(F.lower("text"), SEPARATORS), "")
     at = lambda name, i: F.get(F.col(name), i)
     steps = df.withColumn("_h", F.transform(words, lambda w: F.xxhash64(w))).drop("text")
     steps = steps.withColumn("_two", F.transform("_h", lambda h, i: F.xxhash64(h, at("_h", i + 1))))

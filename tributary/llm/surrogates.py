@@ -29,6 +29,8 @@ PATTERNS = {
     "woman": rf"\b(?:{WOMEN})\b\.? \p{{Lu}}[\p{{L}}'’-]++(?: \p{{Lu}}[\p{{L}}'’-]++)?",
 }
 ANY = "(?U)(?:" + "|".join(PATTERNS.values()) + ")"
+# What any of them needs.  It is quick to look for, and most texts have none.
+HINT = rf"[@0-9]|(?<!\p{{L}})(?:{MEN}|{WOMEN})\.? \p{{Lu}}"
 TITLE = rf"(?U)^(?:{MEN}|{WOMEN})\b\.? "
 
 # Given names by kind and script, and syllables that family names are made of.
@@ -156,8 +158,9 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     are; so do rows and columns, repeated ones included.
     """
     text = F.col("text")
+    personal = F.coalesce(text.rlike(HINT) & text.rlike(ANY), F.lit(False))
     found = (
-        docs.filter(text.rlike(ANY)).select(*key_columns(), text).dropDuplicates(list(KEY))
+        docs.filter(personal).select(*key_columns(), text).dropDuplicates(list(KEY))
         .select(*KEY, F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "surface"))
     )
     found = staged(found)
@@ -172,10 +175,10 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     whole = F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(F.col("_written"), i)["written"], F.lit(""))))
     kept = [c for c in docs.columns if c != "n_replaced"]
     named = docs.select(*kept, F.struct(*key_columns()).alias("_row"))
-    changed = named.filter(text.rlike(ANY)).join(by_text.select(F.struct(*KEY).alias("_row"), "_written"), "_row").select(
+    changed = named.filter(personal).join(by_text.select(F.struct(*KEY).alias("_row"), "_written"), "_row").select(
         *[F.array_join(whole, "").alias("text") if c == "text" else F.col(c) for c in kept],
         F.size("_written").alias("n_replaced"))
-    same = docs.filter(~F.coalesce(text.rlike(ANY), F.lit(False))).select(*kept, F.lit(0).alias("n_replaced"))
+    same = docs.filter(~personal).select(*kept, F.lit(0).alias("n_replaced"))
     return same.unionByName(changed)
 
 
