@@ -112,15 +112,16 @@ def stage_log(spark, table: str, root: str, pieces: int) -> str:
     return folder
 
 
-def test_transaction_stream_totals_match_batch_form(spark, root):
-    folder = stage_log(spark, "txn_topic", root, 4)
+@pytest.mark.parametrize("pieces", [2, 4])
+def test_transaction_stream_matches_batch_form(spark, root, pieces):
+    folder = stage_log(spark, "txn_topic", root, pieces)
     tables = os.path.join(root, "sf0.001")
     history = transactions.history(spark, tables)
     sums, store_path = fresh(), fresh()
-    store = KeyedStore(store_path, "txnno")
+    store = jobs.document_store(store_path, "txnno")
     stream = streams.log_table_stream(spark, folder, max_files_per_trigger=1)
     jobs.transaction_enrichment_job(stream, history, os.path.join(fresh(), "ckpt"), [partition_sink(sums)],
-                                    document_store=store, available_now=True)
+                                    document_sink=store.write_batch, available_now=True)
     streamed = spark.read.parquet(sums).groupBy("city").agg(F.sum("transactsum").alias("s"))
     want = {r.city: r.transactsum for r in transactions.city_running_totals(spark, tables).collect()}
     got = {r.city: r.s for r in streamed.collect()}
@@ -129,8 +130,9 @@ def test_transaction_stream_totals_match_batch_form(spark, root):
         assert got[city] == pytest.approx(total)
     docs = store.read(spark)
     batch_docs = transactions.enriched_transaction_documents(spark, tables)
-    assert docs.count() == batch_docs.count()
-    assert docs.select("txnno").distinct().count() == docs.count()
+    assert sorted(docs.select(batch_docs.columns).collect(), key=str) == sorted(batch_docs.collect(), key=str)
+    store.compact(spark)
+    assert sorted(store.read(spark).select(batch_docs.columns).collect(), key=str) == sorted(batch_docs.collect(), key=str)
 
 
 def test_keyed_store_upserts_are_idempotent(spark):
@@ -145,6 +147,20 @@ def test_keyed_store_upserts_are_idempotent(spark):
     assert sorted((r.k, r.v) for r in store.read(spark).collect()) == state == [(1, "d"), (2, "c")]
 
 
+def test_compaction_keeps_the_state_and_later_batches(spark):
+    store = KeyedStore(fresh(), "k", order=("o",))
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, o int, v string")
+    store.write_batch(rows((1, 1, "a"), (2, 1, "b")), 0)
+    store.compact(spark)
+    store.compact(spark)
+    store.write_batch(rows((1, 0, "c"), (3, 0, "d")), 1)
+    store.write_batch(rows((1, 1, "a"), (2, 1, "b")), 0)  # a replay
+    want = [(1, "c"), (2, "b"), (3, "d")]
+    assert sorted((r.k, r.v) for r in store.read(spark).collect()) == want
+    store.compact(spark)
+    assert sorted((r.k, r.v) for r in store.read(spark).collect()) == want
+
+
 def test_partition_sink_replay_replaces_its_batch(spark):
     out = fresh()
     sink = partition_sink(out)
@@ -165,18 +181,24 @@ def test_kafka_options_reject_consumer_group_settings():
         streams.kafka_options("b:9092", "t", extra={"kafka.group.id": "g"})
 
 
-def test_profile_stream_upserts_latest_documents(spark, root):
-    folder = stage_log(spark, "profile_topic", root, 3)
+@pytest.mark.parametrize("pieces", [2, 3])
+def test_profile_stream_upserts_latest_documents(spark, root, pieces):
+    folder = stage_log(spark, "profile_topic", root, pieces)
     tables = os.path.join(root, "sf0.001")
-    store = KeyedStore(fresh(), "custid")
+    store = jobs.document_store(fresh(), "custid")
+    commits = fresh()
     quarantine = fresh()
     history = SnapshotStore(fresh(), profiles.merge_change_history)
     stream = streams.log_table_stream(spark, folder, max_files_per_trigger=1)
-    jobs.profile_document_job(stream, store, os.path.join(fresh(), "ckpt"), as_of="2026-03-02",
-                              quarantine=quarantine_sink(quarantine), history=history, available_now=True)
-    got = {r.custid for r in store.read(spark).collect()}
-    want = {r.custid for r in profiles.profile_documents(spark, tables).collect()}
-    assert got == want
+    jobs.profile_document_job(stream, store.write_batch, os.path.join(fresh(), "ckpt"), as_of="2026-03-02",
+                              quarantine=quarantine_sink(quarantine), history=history,
+                              commit_sinks=[commit_log_sink(commits, "profile-indexer")], available_now=True)
+    batch_docs = profiles.profile_documents(spark, tables).drop("curts")
+    got = store.read(spark).select(batch_docs.columns).collect()
+    assert sorted(got, key=str) == sorted(batch_docs.collect(), key=str)
+    ends = spark.read.parquet(os.path.join(tables, "profile_topic.parquet")).groupBy("partition").agg(F.max("offset") + 1)
+    reached = spark.read.parquet(commits).groupBy("partition").agg(F.max("committed_offset"))
+    assert sorted(map(tuple, reached.collect())) == sorted(map(tuple, ends.collect()))
     versions = history.read(spark)
     assert versions.filter("valid_to is null").count() == versions.select("username").distinct().count()
     rejected = spark.read.parquet(quarantine).count()
@@ -290,10 +312,10 @@ def test_enrichment_replay_after_failure_between_sinks(spark):
     store = FailingStore(docs, "txnno")
     with pytest.raises(Exception):
         jobs.transaction_enrichment_job(streams.log_table_stream(spark, os.path.join(folder, "log")), history, ckpt,
-                                        [append_sink(plain), partition_sink(safe)], document_store=store,
+                                        [append_sink(plain), partition_sink(safe)], document_sink=store.write_batch,
                                         available_now=True)
     jobs.transaction_enrichment_job(streams.log_table_stream(spark, os.path.join(folder, "log")), history, ckpt,
-                                    [append_sink(plain), partition_sink(safe)], document_store=store,
+                                    [append_sink(plain), partition_sink(safe)], document_sink=store.write_batch,
                                     available_now=True)
     assert spark.read.parquet(plain).count() == 4
     assert sorted((r.city, r.transactsum) for r in spark.read.parquet(safe).collect()) == [

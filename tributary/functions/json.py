@@ -69,7 +69,7 @@ def profile_user_schema() -> T.StructType:
                         _s("state"),
                         _s("country"),
                         T.StructField("coordinates", T.StructType([_s("latitude"), _s("longitude")])),
-                        T.StructField("timezone", T.StructType([_s("offset"), _s("description")])),
+                        _s("timezone"),  # JSON text: whatever it holds, the response is usable
                     ]
                 ),
             ),
@@ -99,8 +99,6 @@ PROFILE_TEXT_FIELDS = (
     "location.country",
     "location.coordinates.latitude",
     "location.coordinates.longitude",
-    "location.timezone.offset",
-    "location.timezone.description",
     "email",
     "login.username",
     "dob.date",
@@ -126,12 +124,21 @@ def parse(text: Column, schema: T.StructType) -> Column:
 
 
 def is_object_text(text: Column) -> Column:
-    """The text starts with ``{`` and ends with ``}``, JSON white space aside.
-    The parser stops after the first value, so this rejects trailing text."""
+    """The text is one JSON object and nothing else, white space aside.
+
+    The parser stops after the first value, so what follows it is judged here:
+    if the only ``}`` is the last character, nothing does.  Other texts must be
+    a single value both inside an array and inside an object; a text that
+    breaks out of one of them fails in the other."""
     space = F.lit(_JSON_SPACE)
-    head = F.substring(F.ltrim(text, space), 1, 1)
-    tail = F.substring(F.rtrim(text, space), -1, 1)
-    return F.coalesce((head == "{") & (tail == "}"), F.lit(False))
+    bare = F.rtrim(F.ltrim(text, space), space)
+    ends = (F.substring(bare, 1, 1) == "{") & (F.substring(bare, -1, 1) == "}")
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
+    )
+    return F.when(~F.coalesce(ends, F.lit(False)), False).when(F.instr(bare, "}") == F.length(bare), True).otherwise(
+        F.coalesce(alone, F.lit(False))
+    )
 
 
 def parsed_ok(text: Column, parsed: Column) -> Column:

@@ -142,8 +142,7 @@ PROFILE_PATHS = {
     "longitude": "res.location.coordinates.longitude",
     "country": "res.location.country",
     "state": "res.location.state",
-    "timezone_offset": "res.location.timezone.offset",
-    "timezone_description": "res.location.timezone.description",
+    "timezone": "res.location.timezone",
     "cell": "res.cell",
 }
 
@@ -180,8 +179,8 @@ def rows_from(usable: DataFrame, as_of: dt.date | str | None = None) -> DataFram
         "longitude",
         "country",
         "state",
-        "timezone_offset",
-        "timezone_description",
+        F.get_json_object("timezone", "$.offset").alias("timezone_offset"),
+        F.get_json_object("timezone", "$.description").alias("timezone_description"),
         pf.coordinates(F.col("latitude"), F.col("longitude")).alias("coordinates"),
         "cell",
         pf.clean_phone(F.col("cell")).alias("cellnumber"),

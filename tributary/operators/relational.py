@@ -66,7 +66,8 @@ def sum_by(df: DataFrame, key: str, measure: str, by: Sequence[str] = (), out: s
     return df.groupBy(*by, key).agg(F.sum(measure).alias(out))
 
 
-def latest_joined_documents(messages: DataFrame, history: DataFrame, order: Sequence[str] = ("batch_id", "partition", "offset")) -> DataFrame:
+def latest_joined_documents(messages: DataFrame, history: DataFrame, order: Sequence[str] = ("batch_id", "partition", "offset"),
+                            version: str | None = None) -> DataFrame:
     """Final state of a store keyed by ``txnno`` that receives every joined row,
     a later message replacing an earlier one.
 
@@ -74,6 +75,8 @@ def latest_joined_documents(messages: DataFrame, history: DataFrame, order: Sequ
     the store is: latest message per customer (a map-side reduced aggregate),
     joined one-to-one to history, then the latest joined row per ``txnno``
     (ties inside one message: later ``loaded_at``, then larger amount).
+    ``version`` names a column for that ranking, by which documents of several
+    micro-batches can be ranked.
     """
     payload = ("city", "firstname", "transactamt")
     latest = (
@@ -101,6 +104,8 @@ def latest_joined_documents(messages: DataFrame, history: DataFrame, order: Sequ
         F.col("r.firstname").alias("firstname"),
         F.col("r.amount").alias("amount"),
         F.col("r.transactamt").alias("transactamt"),
+        *([F.struct(*[F.col(f"r.{c}").alias(c) for c in (*order, "loaded_at", "amount", "custid")]).alias(version)]
+          if version else []),
     )
 
 

@@ -66,5 +66,5 @@ def count_by(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
 
 def record_count(df: DataFrame, flag: str = "valid", by: Sequence[str] = ()) -> DataFrame:
     """Number of rows with ``flag`` set per ``by`` group; groups that only hold
-    rows without the flag report 0.  This counts rows, not distinct ids."""
-    return df.groupBy(*by).agg(F.sum(F.col(flag).cast("bigint")).alias("total"))
+    rows without the flag report 0, and so does the whole of an empty table.  This counts rows, not distinct ids."""
+    return df.groupBy(*by).agg(F.count_if(F.col(flag)).alias("total"))

@@ -31,7 +31,7 @@ HISTORY_COLUMNS = ("txnno", "txndate", "custno", "amount", "category", "product"
 
 def txn_records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     cols = columns or ("key", "value", "topic", "partition", "offset", "timestamp")
-    return read_table(spark, tables_dir, "txn_topic", *cols, spread_out="value" in cols)
+    return read_table(spark, tables_dir, "txn_topic", *cols)
 
 
 def history(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -126,7 +126,7 @@ def resume_records(spark: SparkSession, tables_dir: str, group_id: str, topic: s
     positions = topics.restart_offsets(spark, tables_dir).filter(
         (F.col("group_id") == group_id) & (F.col("topic") == topic)
     )
-    records = read_table(spark, tables_dir, table, "topic", *columns, spread_out="value" in columns)
+    records = read_table(spark, tables_dir, table, "topic", *columns)
     return off.from_positions(records, positions)
 
 
@@ -229,7 +229,7 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normal.join(shared, "normal").select("normal", "city", "messages")
 
 
-_UPDTS_SHAPE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)\z"
+_UPDTS_SHAPE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?)\z"
 
 
 def utc_time_of(text: Column) -> Column:
@@ -534,14 +534,15 @@ def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transaction numbers whose loads carry more than one distinct amount,
-    with the first and the latest load's amount and time (ties on load time
-    broken by the larger amount)."""
+    """Transaction numbers whose loads carry more than one distinct amount, a
+    missing one included, with the first and the latest load's amount and time
+    (of equal load times the larger amount counts)."""
     h = history(spark, tables_dir, "txnno", "amount", "loaded_at")
     per_txn = h.groupBy("txnno").agg(
         F.count("*").alias("loads"),
-        F.countDistinct("amount").alias("amounts"),
-        F.min(F.struct("loaded_at", F.col("amount").isNotNull().alias("_has"), "amount")).alias("_first"),
+        (F.countDistinct("amount") + F.max(F.col("amount").isNull().cast("int"))).alias("amounts"),
+        F.min(F.struct("loaded_at", F.col("amount").isNull().alias("_no"), (-F.col("amount")).alias("less"), "amount")).alias(
+            "_first"),
         F.max(F.struct("loaded_at", F.col("amount").isNotNull().alias("_has"), "amount")).alias("_latest"),
     )
     return per_txn.filter(F.col("amounts") > 1).select(

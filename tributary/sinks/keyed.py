@@ -7,14 +7,15 @@ highest ``(batch_id, order...)``.  Upserts are therefore idempotent and
 order-independent, which is what a document store keyed by id gives, and a
 row filtered out before the write never replaces a stored document.
 
-:meth:`KeyedStore.compact` folds all folders into one snapshot folder, so
-reads stay cheap as batches accumulate.
+:meth:`KeyedStore.compact` folds all batches so far into a snapshot.  Reads
+then take the newest snapshot and only the batches after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,13 +59,27 @@ class KeyedStore:
     def read(self, spark: SparkSession) -> DataFrame:
         """Current documents (with the ``batch_id`` that wrote each)."""
         log = spark.read.parquet(f"{self.path}/log")
+        upto = self._snapshot(spark)
+        if upto is not None:
+            snapshot = spark.read.parquet(f"{self.path}/snapshots").filter(F.col("upto") == upto).drop("upto")
+            log = log.filter(F.col("batch_id") > upto).unionByName(snapshot)
         return latest_per_key(log, self.key, self.ranking)
 
-    def compact(self, spark: SparkSession, snapshot_id: int) -> DataFrame:
-        """Write the current state as one snapshot and return it."""
-        current = self.read(spark)
-        current.write.mode("overwrite").parquet(f"{self.path}/snapshot={snapshot_id}")
-        return spark.read.parquet(f"{self.path}/snapshot={snapshot_id}")
+    def _snapshot(self, spark: SparkSession) -> int | None:
+        """The last batch in the newest snapshot."""
+        try:
+            return spark.read.parquet(f"{self.path}/snapshots").agg(F.max("upto")).first()[0]
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current state as a snapshot.  Call it between batches."""
+        upto = spark.read.parquet(f"{self.path}/log").agg(F.max("batch_id")).first()[0]
+        current = self.read(spark).withColumn("upto", F.lit(upto))
+        if self._snapshot(spark) != upto:
+            current.write.mode("append").partitionBy("upto").parquet(f"{self.path}/snapshots")
 
 
 def upsert_sink(path: str, key: str, order: Sequence[str] = ()) -> Sink:
