@@ -36,8 +36,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id."""
-    return without_ids(docs, near_duplicates(docs).filter("doc_id != component_id")).dropDuplicates(["doc_id"])
+    """Of each group of near-duplicates the document with the smallest id.
+    Documents without an id can't be told apart by it, and stay."""
+    return without_ids(docs, near_duplicates(docs).filter("doc_id != component_id")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
