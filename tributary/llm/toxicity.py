@@ -49,9 +49,12 @@ def terms_of(word: bytes) -> list[bytes]:
     return [word, *(word[:n] + b"-" for n in STEMS if len(word) > n)]
 
 
-def telling_terms(sample: DataFrame, max_terms: int, least: int = 3, lift: float = 4.0) -> list[bytes]:
+def telling_terms(sample: DataFrame, max_terms: int, least: int = 3, lift: float = 20.0,
+                  deviations: float = 6.0) -> list[bytes]:
     """Terms in at least ``least`` texts of label 1 and ``lift`` times as
-    frequent there as in the others; the ``max_terms`` in most of them."""
+    frequent there as in the others, by more than ``deviations`` standard
+    errors, so that few are telling by chance; the ``max_terms`` in most
+    texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,8 +73,13 @@ def telling_terms(sample: DataFrame, max_terms: int, least: int = 3, lift: float
         F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("ones"),
         F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("zeros"),
     )
-    ones_per_zero = sizes[1] / (sizes.get(0, 0) + 1)
-    chosen = counts.filter((F.col("ones") >= least) & (F.col("ones") >= lift * ones_per_zero * (F.col("zeros") + 0.5)))
+    ones, zeros = sizes[1], sizes.get(0, 0) + 1
+    share = (F.col("ones") + F.col("zeros")) / (ones + zeros)
+    error = F.sqrt(share * (1 - share) * (1 / ones + 1 / zeros))
+    chosen = counts.filter(
+        (F.col("ones") >= least) & (F.col("ones") >= lift * ones / zeros * (F.col("zeros") + 0.5))
+        & (F.col("ones") / ones - F.col("zeros") / zeros > deviations * error)
+    )
     return sorted(bytes(r.term) for r in chosen.orderBy(F.desc("ones"), "term").limit(max_terms).collect())
 
 
