@@ -3,7 +3,7 @@
 import random
 
 from tests.llm.rows import documents
-from tributary.llm.passages import repeated_passages, shingle_hashes, tuned_bands
+from tributary.llm.passages import BAND_ROWS, repeated_passages, shingle_hashes, tuned_bands
 
 
 def prose(rng, words):
@@ -40,5 +40,5 @@ def test_empty_table_and_long_text(spark):
 
 
 def test_bands_reach_their_recall():
-    assert 1 - (1 - 0.8**3) ** tuned_bands(0.8) >= 0.95
+    assert all(1 - (1 - 0.8**rows) ** tuned_bands(0.8, rows) >= 0.95 for rows in (1, 3, BAND_ROWS))
     assert len(shingle_hashes(b"a b c d e f")) == 2 and len(shingle_hashes(b"a b")) == 1

@@ -31,11 +31,15 @@ MIN_SIMILARITY = 0.8
 MIN_PARAGRAPH_WORDS = 8
 MIN_PASSAGE_WORDS = 20
 
+# Hashes in a band.  More of them keep variants of a sentence apart that are not similar enough.
+BAND_ROWS = 6
+# Words that are hashed in one go.
+CHUNK_WORDS = 1 << 17
+
 _PARAGRAPH = re.compile(rb"[^\n.!?]+")
-_MASK = (1 << 64) - 1
 
 
-def tuned_bands(similarity: float, rows: int = 3, recall: float = 0.95) -> int:
+def tuned_bands(similarity: float, rows: int = BAND_ROWS, recall: float = 0.95) -> int:
     """Bands of ``rows`` hashes that bring pairs of this similarity together
     with at least this probability."""
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
@@ -55,7 +59,27 @@ def paragraphs_of(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
             yield found.start(), found.end(), words
 
 
-def signed_paragraphs(docs: DataFrame, bands: int, rows: int) -> DataFrame:
+def band_keys(paragraphs: list[list[bytes]], factors: np.ndarray, bands: int) -> np.ndarray:
+    """A row of MinHash band keys for each paragraph, given by its words."""
+    sizes = np.array([len(words) for words in paragraphs])
+    ends = np.cumsum(sizes)
+    # Padded, so that the last paragraph ends inside the array like the others.
+    h = np.zeros(ends[-1] + SHINGLE_WORDS, np.uint64)
+    h[: ends[-1]] = np.fromiter((xxhash.xxh3_64_intdigest(w) for words in paragraphs for w in words), np.uint64, ends[-1])
+    grams = np.zeros(ends[-1] + 1, np.uint64)
+    for k in range(SHINGLE_WORDS):
+        grams = (grams ^ h[k : k + len(grams)]) * np.uint64(0x9E3779B97F4A7C15)
+        grams ^= grams >> np.uint64(31)
+    # Shingles that cross a paragraph's end fall between the cuts.
+    cuts = np.column_stack([ends - sizes, ends - SHINGLE_WORDS + 1]).ravel()
+    keys = np.zeros((bands, len(paragraphs)), np.uint64)
+    for i, factor in enumerate(factors):
+        key = (keys[i % bands] ^ np.minimum.reduceat(grams * factor, cuts)[::2]) * np.uint64(0xBF58476D1CE4E5B9)
+        keys[i % bands] = key ^ (key >> np.uint64(29))
+    return keys.T
+
+
+def signed_paragraphs(docs: DataFrame, bands: int, rows: int = BAND_ROWS) -> DataFrame:
     """Every paragraph of ``docs``: :data:`KEY`, ``place`` (its number in the
     text), byte ``start`` and ``end``, ``words``, ``digest`` of its words and
     ``bands`` of its MinHash signature."""
@@ -64,50 +88,37 @@ def signed_paragraphs(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     names = [*KEY, "place", "start", "end", "words", "digest"]
     schema = pa.schema([*((n, pa.int64()) for n in names), ("bands", pa.list_(pa.int64()))])
 
+    def signed(places: list[tuple], paragraphs: list[list[bytes]]) -> pa.RecordBatch:
+        digests = np.array([xxhash.xxh3_64_intdigest(b" ".join(words)) for words in paragraphs], np.uint64)
+        keys = np.ascontiguousarray(band_keys(paragraphs, factors, bands)).view(np.int64)
+        ends = np.arange(0, keys.size + 1, bands, dtype=np.int32)
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(c, pa.int64()) for c in zip(*places, strict=True)), pa.array(digests.view(np.int64)),
+             pa.ListArray.from_arrays(ends, keys.ravel())], schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, paragraphs, size = [], [], 0
         for batch in batches:
             ids, hashes = (batch.column(k).to_pylist() for k in KEY)
             for i, text in enumerate(batch.column("text")):
-                found = list(paragraphs_of(text.as_py()))
-                if not found:
-                    continue
-                # Word hashes of the whole text; shingles that cross a paragraph's end are left out.
-                h = np.fromiter((xxhash.xxh3_64_intdigest(w) for *_, ws in found for w in ws), np.uint64)
-                sizes = np.array([len(ws) for *_, ws in found])
-                ends = np.cumsum(sizes)
-                grams = np.zeros(len(h) - SHINGLE_WORDS + 1, np.uint64)
-                for k in range(SHINGLE_WORDS):
-                    grams = (grams ^ h[k : len(h) - SHINGLE_WORDS + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
-                    grams ^= grams >> np.uint64(31)
-                cuts = np.column_stack([ends - sizes, np.minimum(ends - SHINGLE_WORDS + 1, len(grams) - 1)]).ravel()
-                least = np.stack([np.minimum.reduceat(grams * f, cuts)[::2] for f in factors], axis=1)
-                keys = np.zeros((len(found), bands), np.uint64)
-                for r in range(rows):
-                    keys = (keys ^ least[:, r::rows]) * np.uint64(0xBF58476D1CE4E5B9)
-                    keys ^= keys >> np.uint64(29)
-                digests = np.array([xxhash.xxh3_64_intdigest(b" ".join(ws)) for *_, ws in found], np.uint64)
-                n = len(found)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, ids[i])), pa.array(np.full(n, hashes[i])), pa.array(np.arange(n)),
-                     pa.array([a for a, *_ in found], pa.int64()), pa.array([b for _, b, _ in found], pa.int64()),
-                     pa.array(sizes), pa.array(digests.view(np.int64)),
-                     pa.ListArray.from_arrays(np.arange(0, n * bands + 1, bands, dtype=np.int32), keys.view(np.int64).ravel())], schema=schema)
+                for place, (start, end, words) in enumerate(paragraphs_of(text.as_py())):
+                    places.append((ids[i], hashes[i], place, start, end, len(words)))
+                    paragraphs.append(words)
+                    size += len(words)
+                    if size >= CHUNK_WORDS:
+                        yield signed(places, paragraphs)
+                        places, paragraphs, size = [], [], 0
+        if paragraphs:
+            yield signed(places, paragraphs)
 
     ddl = ", ".join(f"{n} bigint" for n in names)
     return docs.select(*KEY, utf8("text").alias("text")).mapInArrow(run, f"{ddl}, bands array<bigint>")
 
 
-def similar_paragraphs(docs: DataFrame, distinct: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of different digests whose paragraphs are similar.
-    ``distinct`` has one row per ``digest`` with its ``bands`` and where it is
-    ``first`` found."""
-    banded = distinct.select("digest", F.posexplode("bands").alias("band", "value"))
-    shared = staged(banded.groupBy("band", "value").count().filter("count > 1").drop("count"))
-    banded = staged(banded.join(shared, ["band", "value"]))
-    other = banded.withColumnRenamed("digest", "b")
-    pairs = staged(banded.withColumnRenamed("digest", "a").join(other, ["band", "value"]).filter("a < b").select("a", "b").distinct())
-    members = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    wanted = distinct.join(members, "digest").select("first.*", "digest").groupBy(*KEY).agg(
+def shingle_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``digest`` and ``shingles`` (distinct hashes) of the ``chosen``
+    paragraphs, read from the text where each is ``first`` found."""
+    wanted = chosen.select("first.*", "digest").groupBy(*KEY).agg(
         F.collect_list(F.struct("start", "end", "digest")).alias("wanted"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,11 +133,49 @@ def similar_paragraphs(docs: DataFrame, distinct: DataFrame, min_similarity: flo
                                              ["digest", "shingles"])
 
     texts = docs.select(*KEY, utf8("text").alias("text")).dropDuplicates(list(KEY)).join(wanted, list(KEY))
-    sets = staged(texts.select("text", "wanted").mapInArrow(run, "digest bigint, shingles array<bigint>"))
+    return texts.select("text", "wanted").mapInArrow(run, "digest bigint, shingles array<bigint>")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose shingle sets are similar enough."""
     side = lambda name: sets.select(F.col("digest").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    shared_size = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    all_size = F.size("a_shingles") + F.size("b_shingles") - shared_size
-    return pairs.join(side("a"), "a").join(side("b"), "b").filter(shared_size >= min_similarity * all_size).select("a", "b")
+    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    total = F.size("a_shingles") + F.size("b_shingles") - shared
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(shared >= min_similarity * total).select("a", "b")
+
+
+def similar_paragraphs(docs: DataFrame, distinct: DataFrame, min_similarity: float) -> DataFrame:
+    """``node`` and ``component`` of the digests that similar paragraphs link.
+    ``distinct`` has one row per ``digest`` with its ``bands`` and where it is
+    ``first`` found.
+
+    All paragraphs of a bucket are compared with its first one, which joins
+    large groups of variants at the cost of one pair each.  Then only pairs
+    that are still in different clusters are compared.  So every similar pair
+    that shares a bucket ends in one cluster, and a cluster's inner pairs are
+    never listed.
+    """
+    bucket = ["band", "value"]
+    banded = distinct.select("digest", F.posexplode("bands").alias(*bucket))
+    heads = staged(banded.groupBy(*bucket).agg(F.count("*").alias("n"), F.min("digest").alias("a")).filter("n > 1").drop("n"))
+    banded = staged(banded.join(heads, bucket))
+    sets = staged(shingle_sets(docs, distinct.join(banded.select("digest").distinct(), "digest")))
+    first = banded.filter("a < digest").select("a", F.col("digest").alias("b")).distinct()
+    near = staged(verified(first, sets, min_similarity))
+    placed = staged(
+        banded.drop("a").join(connected_components(near).withColumnRenamed("node", "digest"), "digest", "left")
+        .withColumn("cluster", F.coalesce("component", "digest")).drop("component")
+    )
+    largest = (
+        placed.groupBy(*bucket, "cluster").agg(F.count("*").alias("n"))
+        .groupBy(*bucket).agg(F.count("*").alias("clusters"), F.max(F.struct("n", "cluster"))["cluster"].alias("main"))
+        .filter("clusters > 1").drop("clusters")
+    )
+    apart = staged(placed.join(largest, bucket))
+    other = apart.select(*bucket, F.col("digest").alias("b"), F.col("cluster").alias("other"))
+    rest = apart.filter("cluster != main").withColumnRenamed("digest", "a").join(other, bucket).filter(
+        "cluster != other and (other = main or a < b)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return connected_components(near.unionByName(verified(rest.distinct(), sets, min_similarity)))
 
 
 def repeated_passages(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
@@ -142,10 +191,10 @@ def repeated_passages(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
     """
     bands = tuned_bands(min_similarity)
     texts = docs.select("text", *key_columns())
-    units = staged(signed_paragraphs(texts, bands, 3))
+    units = staged(signed_paragraphs(texts, bands))
     distinct = staged(units.groupBy("digest").agg(
         F.count("*").alias("n"), F.min(F.struct(*KEY, "start", "end")).alias("first"), F.first("bands").alias("bands")))
-    linked = connected_components(similar_paragraphs(texts, distinct, min_similarity))
+    linked = similar_paragraphs(texts, distinct, min_similarity)
     classes = distinct.join(linked.withColumnRenamed("node", "digest"), "digest", "left").select(
         "digest", "n", "first", F.coalesce("component", "digest").alias("cluster"))
     groups = classes.groupBy("cluster").agg(F.sum("n").alias("n"), F.min("first").alias("keeper")).filter("n > 1")
