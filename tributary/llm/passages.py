@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.rows import KEY, key_columns, utf8
@@ -136,12 +136,10 @@ def shingle_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return texts.select("text", "wanted").mapInArrow(run, "digest bigint, shingles array<bigint>")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose shingle sets are similar enough."""
-    side = lambda name: sets.select(F.col("digest").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+def similar(min_similarity: float) -> Column:
+    """Whether the sets ``a_shingles`` and ``b_shingles`` have this Jaccard index."""
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    total = F.size("a_shingles") + F.size("b_shingles") - shared
-    return pairs.join(side("a"), "a").join(side("b"), "b").filter(shared >= min_similarity * total).select("a", "b")
+    return shared >= min_similarity * (F.size("a_shingles") + F.size("b_shingles") - shared)
 
 
 def similar_paragraphs(docs: DataFrame, distinct: DataFrame, min_similarity: float) -> DataFrame:
@@ -150,10 +148,11 @@ def similar_paragraphs(docs: DataFrame, distinct: DataFrame, min_similarity: flo
     ``first`` found.
 
     All paragraphs of a bucket are compared with its first one, which joins
-    large groups of variants at the cost of one pair each.  Then only pairs
-    that are still in different clusters are compared.  So every similar pair
-    that shares a bucket ends in one cluster, and a cluster's inner pairs are
-    never listed.
+    large groups of variants at the cost of one pair each.  Then members that
+    are still in different clusters are compared inside the join, which only
+    similar pairs leave.  So every similar pair that shares a bucket ends in
+    one cluster, and neither a cluster's inner pairs nor mere candidates are
+    ever listed.
     """
     bucket = ["band", "value"]
     banded = distinct.select("digest", F.posexplode("bands").alias(*bucket))
@@ -161,7 +160,8 @@ def similar_paragraphs(docs: DataFrame, distinct: DataFrame, min_similarity: flo
     banded = staged(banded.join(heads, bucket))
     sets = staged(shingle_sets(docs, distinct.join(banded.select("digest").distinct(), "digest")))
     first = banded.filter("a < digest").select("a", F.col("digest").alias("b")).distinct()
-    near = staged(verified(first, sets, min_similarity))
+    side = lambda name: sets.select(F.col("digest").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+    near = staged(first.join(side("a"), "a").join(side("b"), "b").filter(similar(min_similarity)).select("a", "b"))
     placed = staged(
         banded.drop("a").join(connected_components(near).withColumnRenamed("node", "digest"), "digest", "left")
         .withColumn("cluster", F.coalesce("component", "digest")).drop("component")
@@ -171,11 +171,13 @@ def similar_paragraphs(docs: DataFrame, distinct: DataFrame, min_similarity: flo
         .groupBy(*bucket).agg(F.count("*").alias("clusters"), F.max(F.struct("n", "cluster"))["cluster"].alias("main"))
         .filter("clusters > 1").drop("clusters")
     )
-    apart = staged(placed.join(largest, bucket))
-    other = apart.select(*bucket, F.col("digest").alias("b"), F.col("cluster").alias("other"))
-    rest = apart.filter("cluster != main").withColumnRenamed("digest", "a").join(other, bucket).filter(
-        "cluster != other and (other = main or a < b)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return connected_components(near.unionByName(verified(rest.distinct(), sets, min_similarity)))
+    apart = staged(placed.join(largest, bucket).join(sets, "digest"))
+    other = apart.select(*bucket, F.col("digest").alias("b"), F.col("cluster").alias("other"), F.col("shingles").alias("b_shingles"))
+    rest = (
+        apart.filter("cluster != main").withColumnsRenamed({"digest": "a", "shingles": "a_shingles"}).join(other, bucket)
+        .filter("cluster != other and (other = main or a < b)").filter(similar(min_similarity)).select("a", "b")
+    )
+    return connected_components(near.unionByName(rest))
 
 
 def repeated_passages(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
