@@ -20,7 +20,7 @@ from tributary.sinks.history import SnapshotStore
 from tributary.sinks.keyed import KeyedStore
 from tributary.sources import streams
 from tributary.streaming import jobs
-from tributary.streaming.progress import progress_frame
+from tributary.streaming.progress import ProgressLog
 
 
 def fresh() -> str:
@@ -260,6 +260,22 @@ def test_starting_offsets_from_restart_positions(spark, root):
         r.partition: r.start_offset for r in positions.collect()}
 
 
+def test_starting_offsets_cover_partitions_without_a_position(spark):
+    positions = spark.createDataFrame([("t", 1, 7)], "topic string, partition int, start_offset long")
+    assert json.loads(streams.starting_offsets(positions, {"t": 3, "u": 1}, "earliest")) == {
+        "t": {"0": -2, "1": 7, "2": -2}, "u": {"0": -2}}
+    assert json.loads(streams.starting_offsets(positions, {"t": 2})) == {"t": {"0": -1, "1": 7}}
+
+
+def test_line_feed_reads_a_folder(spark):
+    folder = fresh()
+    stage_text_files(folder, [["a b", ""], ["c"]])
+    out = fresh()
+    jobs.file_token_count_job(streams.line_feed(spark, "text", path=folder), os.path.join(fresh(), "ckpt"),
+                              sinks=[partition_sink(out)], available_now=True)
+    assert {(r.coursename, r["count"]) for r in spark.read.parquet(out).collect()} == {("a", 1), ("b", 1), ("", 1), ("c", 1)}
+
+
 def test_word_stream_counts_and_ranges_cover_the_log(spark, root):
     folder = stage_log(spark, "word_topic", root, 3)
     counts, ranges = fresh(), fresh()
@@ -362,9 +378,17 @@ def test_running_total_streams_end_in_the_batch_totals(spark, root):
 
 def test_progress_rows_account_for_every_record(spark, root):
     folder = stage_log(spark, "word_topic", root, 3)
+    log = ProgressLog()
+    spark.streams.addListener(log)
+    remembered = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
     query = jobs.kafka_token_count_job(streams.log_table_stream(spark, folder, max_files_per_trigger=1),
                                        os.path.join(fresh(), "ckpt"), available_now=True)
-    progress = progress_frame(spark, query)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", remembered)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    spark.streams.removeListener(log)
+    progress = log.take(spark, query)
+    assert log.take(spark).count() == 0
     assert progress.filter("input_rows > 0").count() == 3
     total = progress.agg(F.sum("input_rows")).collect()[0][0]
     assert total == spark.read.parquet(os.path.join(root, "sf0.001", "word_topic.parquet")).count()

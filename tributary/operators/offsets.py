@@ -8,19 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.streaming.checkpoints import staged
+
 # Largest number of rows a side may have to be broadcast after its size check.
 BROADCAST_ROW_LIMIT = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows (one
-    counting job); otherwise ``df`` unchanged, leaving the join to a shuffle."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """``df``, computed once into a staged table and marked for broadcast when
+    that has at most ``max_rows`` rows; a larger one leaves the join to a
+    shuffle."""
+    table = staged(df)
+    return F.broadcast(table) if table.count() <= max_rows else table
 
 
 def offset_ranges(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -33,27 +35,27 @@ def offset_ranges(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def gap_report(records: DataFrame) -> DataFrame:
+def gap_report(records: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     """Per topic partition: first and last offset, records, missing offsets
-    and gaps.  A gap ends after every offset whose successor is absent, except
-    the last; those offsets come from an anti-join on ``offset + 1``."""
-    keys = records.select("topic", "partition", "offset")
-    nxt = keys.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
-    run_ends = keys.join(nxt, ["topic", "partition", "offset"], "left_anti").groupBy("topic", "partition").agg(
-        F.count("*").alias("_run_ends")
+    and gaps.  A gap lies before every offset that does not follow the one
+    before it; neighbours are compared inside blocks of ``block_size``
+    offsets, then the edges of neighbouring blocks."""
+    part = ["topic", "partition"]
+    in_block = Window.partitionBy(*part, "_block").orderBy("offset")
+    opens = lambda offset, previous: F.coalesce((offset - previous > 1).cast("bigint"), F.lit(0))
+    blocks = (
+        records.select(*part, "offset", F.floor(F.col("offset") / block_size).alias("_block"))
+        .withColumn("_gap", opens(F.col("offset"), F.lag("offset").over(in_block)))
+        .groupBy(*part, "_block")
+        .agg(F.min("offset").alias("first"), F.max("offset").alias("last"), F.count("*").alias("n"), F.sum("_gap").alias("_gaps"))
     )
-    spans = keys.groupBy("topic", "partition").agg(
-        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count("*").alias("records")
-    )
-    return spans.join(run_ends, ["topic", "partition"]).select(
-        "topic",
-        "partition",
-        "first_offset",
-        "last_offset",
-        "records",
-        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing"),
-        (F.col("_run_ends") - 1).alias("gaps"),
+    before = F.lag("last").over(Window.partitionBy(*part).orderBy("_block"))
+    spans = blocks.withColumn("_gaps", F.col("_gaps") + opens(F.col("first"), before)).groupBy(*part).agg(
+        F.min("first").alias("first_offset"), F.max("last").alias("last_offset"), F.sum("n").alias("records"),
+        F.sum("_gaps").alias("gaps"),
     )
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")
+    return spans.select(*part, "first_offset", "last_offset", "records", missing.alias("missing"), "gaps")
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -74,19 +76,16 @@ def partition_ends(records: DataFrame) -> DataFrame:
 
 def consumer_lag(latest: DataFrame, records: DataFrame) -> DataFrame:
     """Per group and partition with a commit: log end, lag in offsets and the
-    records at or after the committed position.  The commits side is small
-    and size-checked before it is broadcast to the records."""
-    ends = partition_ends(records)
-    commits = latest.join(ends, ["topic", "partition"], "inner")
-    small = bounded_broadcast(commits.select("group_id", "topic", "partition", "committed_offset"))
-    behind = (
-        records.select("topic", "partition", "offset")
-        .join(small, ["topic", "partition"])
-        .filter(F.col("offset") >= F.col("committed_offset"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count("*").alias("records_behind"))
+    records at or after the committed position.  The log is read once: the
+    commits are size-checked and broadcast to it."""
+    commit = ["group_id", "topic", "partition", "committed_offset", "committed_at"]
+    found = records.select("topic", "partition", "offset").join(
+        bounded_broadcast(latest.select(*commit)), ["topic", "partition"]
     )
-    return commits.join(behind, ["group_id", "topic", "partition"], "left").select(
+    return found.groupBy(*commit).agg(
+        (F.max("offset") + 1).alias("log_end"),
+        F.count_if(F.col("offset") >= F.col("committed_offset")).alias("records_behind"),
+    ).select(
         "group_id",
         "topic",
         "partition",
@@ -94,7 +93,7 @@ def consumer_lag(latest: DataFrame, records: DataFrame) -> DataFrame:
         "committed_at",
         "log_end",
         (F.col("log_end") - F.col("committed_offset")).alias("offset_lag"),
-        F.coalesce("records_behind", F.lit(0)).cast("bigint").alias("records_behind"),
+        "records_behind",
     )
 
 

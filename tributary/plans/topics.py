@@ -161,7 +161,14 @@ def restart_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each consuming job resumes: the stored position, or the start
     policy's offset for a partition without one."""
     records = all_topics(spark, tables_dir, "topic", "partition", "offset")
-    consumers = spark.createDataFrame(list(CONSUMERS), "group_id string, topic string, policy string")
+    return restart_positions(spark, tables_dir, records)
+
+
+def restart_positions(spark: SparkSession, tables_dir: str, records: DataFrame, group_id: str | None = None) -> DataFrame:
+    """Restart positions in the topics that ``records`` hold, of one consuming
+    job or of all."""
+    chosen = [c for c in CONSUMERS if group_id in (None, c[0])]
+    consumers = spark.createDataFrame(chosen, "group_id string, topic string, policy string")
     return off.restart_positions(latest_commits(spark, tables_dir), records, consumers)
 
 

@@ -24,6 +24,7 @@ from tributary.operators import relational as rel
 from tributary.plans import topics
 from tributary.sinks.keyed import KeyedStore
 from tributary.sources.tables import read_table
+from tributary.streaming.checkpoints import staged
 
 TXN_BATCH_SECONDS = 1
 HISTORY_COLUMNS = ("txnno", "txndate", "custno", "amount", "category", "product", "spendby", "loaded_at")
@@ -105,16 +106,21 @@ def city_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_enrichment_live_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As the enrichment sums, but a message joins only history rows loaded at
-    or before its arrival.  History is reduced to row counts per customer and
-    load time before the (time-bounded) join."""
-    m = messages(spark, tables_dir).filter(F.col("custid").isNotNull())
+    or before its arrival.  Loads and arrivals of a customer share one time
+    axis, on which a running count tells each arrival how many rows it joins."""
+    # Twice the time, so that an arrival comes right after a load of the same moment.
+    arrival = (2 * F.unix_micros("timestamp") + 1).alias("_at")
+    m = staged(messages(spark, tables_dir).filter(F.col("custid").isNotNull()).groupBy("custid", arrival, "batch_id", "city").agg(
+        F.sum("transactamt").alias("transactamt")))
     loads = (
         history(spark, tables_dir, "custno", "loaded_at")
-        .filter(F.col("custno").isNotNull())
-        .groupBy("custno", "loaded_at")
-        .agg(F.count("*").alias("n"))
+        .filter(F.col("custno").isNotNull() & F.col("loaded_at").isNotNull())
+        .groupBy(F.col("custno").alias("custid"), (2 * F.unix_micros("loaded_at")).alias("_at"))
+        .agg(F.count("*").alias("_rows"))
     )
-    joined = m.join(loads, (m["custid"] == loads["custno"]) & (loads["loaded_at"] <= m["timestamp"]), "inner")
+    axis = loads.unionByName(m.select("custid", "_at").distinct().withColumn("_rows", F.lit(0).cast("bigint")))
+    counts = ordered.exclusive_prefix_sum(axis, ["custid"], "_at", "_rows", out="n", block_size=120_000_000)
+    joined = m.join(counts.filter("n > 0").select("custid", "_at", "n"), ["custid", "_at"])
     return joined.groupBy("batch_id", "city").agg(
         F.when(F.count("transactamt") > 0, F.sum(F.col("transactamt") * F.col("n"))).alias("transactsum")
     )
@@ -122,12 +128,10 @@ def transaction_enrichment_live_history(spark: SparkSession, tables_dir: str) ->
 
 def resume_records(spark: SparkSession, tables_dir: str, group_id: str, topic: str, table: str,
                    columns: tuple[str, ...]) -> DataFrame:
-    """Records of ``table`` at or after the group's restart positions."""
-    positions = topics.restart_offsets(spark, tables_dir).filter(
-        (F.col("group_id") == group_id) & (F.col("topic") == topic)
-    )
-    records = read_table(spark, tables_dir, table, "topic", *columns)
-    return off.from_positions(records, positions)
+    """Records of ``table``, which holds ``topic``, at or after the group's
+    restart positions."""
+    records = read_table(spark, tables_dir, table, "topic", *columns).filter(F.col("topic") == topic)
+    return off.from_positions(records, topics.restart_positions(spark, tables_dir, records, group_id))
 
 
 def transaction_enrichment_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,13 +145,13 @@ def transaction_enrichment_resume(spark: SparkSession, tables_dir: str) -> DataF
 def history_snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction batch: history rows in the snapshot cached at the end of
     the first batch, and rows present at the end of this batch."""
-    batches = (
+    batches = staged(
         txn_records(spark, tables_dir, "timestamp")
         .select(batch_of(F.col("timestamp"), TXN_BATCH_SECONDS).alias("batch_id"))
         .distinct()
     )
     present = rel.present_at(history(spark, tables_dir, "loaded_at"), batches, "batch_id", "live_count")
-    live = batches.join(present, "batch_id")
+    live = staged(batches.join(present, "batch_id"))
     first = ordered.scalar(batches.agg(F.min("batch_id")))
     cached = ordered.scalar(live.filter(F.col("batch_id") == first).select("live_count"))
     return live.select("batch_id", cached.alias("cached_count"), "live_count")
@@ -279,13 +283,13 @@ def approx_distinct_customers_per_city(spark: SparkSession, tables_dir: str, lg_
 # ------------------------------------------------------------ re-sent messages
 
 def _content_keys(df: DataFrame) -> DataFrame:
-    """Null-safe join keys for a record's key: a null flag and the bytes."""
-    return df.withColumn("_knull", F.col("key").isNull()).withColumn(
-        "_kval", F.coalesce(F.col("key"), F.unhex(F.lit("")))
-    )
+    """Adds a digest that is equal for equal keys and values, nulls included,
+    so that grouping and joining by content moves no messages."""
+    part = lambda c: F.coalesce(F.sha2(c, 256), F.lit("-"))
+    return df.withColumn("_content", F.sha2(F.concat(part("key"), part("value")), 256))
 
 
-CONTENT = ["partition", "_knull", "_kval", "value"]
+CONTENT = ["partition", "_content"]
 
 
 def resent_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,7 +300,7 @@ def resent_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFra
         txn_records(spark, tables_dir, "key", "value", "partition", "offset", "timestamp").filter(
             F.col("value").isNotNull()
         )
-    )
+    ).drop("key", "value")
     firsts = records.groupBy(*CONTENT).agg(F.min(F.struct("offset", "timestamp")).alias("first"))
     return (
         records.join(firsts, CONTENT)
@@ -334,7 +338,7 @@ def without_resends(records: DataFrame, window_seconds: int = 60) -> DataFrame:
     return (
         keyed.join(flags, [*CONTENT, "_bucket"])
         .filter(~dropped)
-        .drop("_knull", "_kval", "_bucket", "_first_offset", "_prev_ts")
+        .drop("_content", "_bucket", "_first_offset", "_prev_ts")
     )
 
 
@@ -452,7 +456,7 @@ def event_time_window_sums(messages_df: DataFrame, window_minutes: int = 1, wate
     maxima over the batches and an equi-join, not from one ordered pass.
     """
     m = messages_df.withColumn("event_time", utc_time_of(F.col("updts"))).filter(F.col("event_time").isNotNull())
-    per_batch = m.groupBy("batch_id").agg(F.max("event_time").alias("_max_event")).withColumn("_g", F.lit(0))
+    per_batch = staged(m.groupBy("batch_id").agg(F.max("event_time").alias("_max_event"))).withColumn("_g", F.lit(0))
     seen = ordered.exclusive_prefix(per_batch, ["_g"], "batch_id", "_max_event", out="_seen", block_size=86_400,
                                     how="max")
     seen = ordered.exclusive_prefix(seen.withColumn("_id", F.col("batch_id")), ["_g"], "batch_id", "_id",

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,14 +87,17 @@ def kafka_options(servers: str | list[str], topics: str | list[str], starting_of
     return opts
 
 
-def starting_offsets(positions: DataFrame) -> str:
+def starting_offsets(positions: DataFrame, partitions: Mapping[str, int] | None = None, otherwise: str = "latest") -> str:
     """``startingOffsets`` for the Kafka source from stored restart positions
     (``topic, partition, start_offset``), so a restarted job resumes where its
     group stopped instead of at the earliest or latest offset.  One row per
-    topic partition reaches the driver."""
-    import json
+    topic partition reaches the driver.
 
-    spec: dict[str, dict[str, int]] = {}
+    The source wants every partition of a topic.  ``partitions`` tells how many
+    each topic has; those without a position start ``otherwise``: at the
+    ``earliest`` or the ``latest`` offset."""
+    default = {"earliest": -2, "latest": -1}[otherwise]
+    spec = {topic: {str(p): default for p in range(n)} for topic, n in (partitions or {}).items()}
     for row in positions.select("topic", "partition", "start_offset").collect():
         spec.setdefault(row.topic, {})[str(row.partition)] = int(row.start_offset)
     return json.dumps(spec, sort_keys=True)
