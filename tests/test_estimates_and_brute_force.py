@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,6 +81,21 @@ def test_normalized_token_counts_match_python(spark, root, folder):
     assert got == dict(want)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_association_rules_match_python(spark, root, folder):
+    lines = [set(normal_tokens_of(r["value"]) or []) for r in table_rows(root, folder, "landed_lines", ["value"])]
+    lines = [courses for courses in lines if courses]
+    single = Counter(c for courses in lines for c in courses)
+    frequent = {c for c, n in single.items() if n * 100 >= len(lines)}
+    pairs = Counter(p for courses in lines for p in permutations(courses & frequent, 2))
+    want = {(a, b): (n, n / single[a], n / single[a] / (single[b] / len(lines)))
+            for (a, b), n in pairs.items() if n * 100 >= len(lines)}
+    got = {(r.course, r.other_course): (r.lines, r.confidence, r.lift)
+           for r in landed.course_association_rules(spark, os.path.join(root, folder)).collect()}
+    assert want and got.keys() == want.keys()
+    assert all(got[pair] == pytest.approx(want[pair]) for pair in want)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_identity_clusters_match_union_find(spark, root, folder):
     tables = os.path.join(root, folder)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators import text as ops
 from tests.compare import diff_rows, normalise
-from tributary.plans import profiles, topics, transactions
+from tributary.plans import audits, profiles, topics, transactions
 from tributary.sinks.batch import append_sink, commit_log_sink, partition_sink, quarantine_sink, text_pairs_sink
 from tributary.sinks.history import SnapshotStore
 from tributary.sinks.keyed import KeyedStore
@@ -378,7 +378,7 @@ def test_running_total_streams_end_in_the_batch_totals(spark, root):
 
 def test_progress_rows_account_for_every_record(spark, root):
     folder = stage_log(spark, "word_topic", root, 3)
-    log = ProgressLog()
+    log = ProgressLog({"kafka_token_counts": 10_000})
     spark.streams.addListener(log)
     remembered = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
@@ -390,5 +390,9 @@ def test_progress_rows_account_for_every_record(spark, root):
     progress = log.take(spark, query)
     assert log.take(spark).count() == 0
     assert progress.filter("input_rows > 0").count() == 3
+    latencies = audits.batch_latencies(progress).collect()
+    assert [r.query_name for r in latencies] == ["kafka_token_counts"] * 3
+    assert all(r.fits == (r.duration_ms <= 10_000) and r.rows_per_second > 0 for r in latencies)
+    assert all(abs((dt.datetime.now() - r.started_at).total_seconds()) < 86_400 for r in latencies)
     total = progress.agg(F.sum("input_rows")).collect()[0][0]
     assert total == spark.read.parquet(os.path.join(root, "sf0.001", "word_topic.parquet")).count()

@@ -81,3 +81,9 @@ def batch_of(ts: Column, interval_seconds: int) -> Column:
 def utf8_text(value: Column) -> Column:
     """A binary message value read as UTF-8 text."""
     return value.cast("string")
+
+
+def decimal_number(text: Column) -> Column:
+    """A plain decimal number (optional ``-``, digits, optional fraction) as a
+    double; null for any other text."""
+    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), text.cast("double"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.text import batch_of, field_at
+from tributary.functions.text import batch_of, decimal_number, field_at
 from tributary.operators import text as ops
 from tributary.sources.tables import read_table
 
@@ -94,3 +94,24 @@ def auction_item_bid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("bid").alias("max_bid"),
         F.countDistinct("bidder").alias("bidders"),
     )
+
+
+AUCTION_BIDTIME_FIELD = 2
+
+
+def auction_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each auction's highest bid and who made it, with its bids and bidders.
+    Lines received again are one bid.  Of equal bids the earliest wins, then the
+    smallest line; a bid time that is no number comes last."""
+    lines = read_table(spark, tables_dir, "auction_feed", "value").distinct()
+    field = lambda i: field_at(F.col("value"), ops.AUCTION_DELIMITER, i)
+    bids = ops.require_fields(ops.auction_records(lines)).select(
+        "auction", "item", "value", decimal_number(field(AUCTION_BID_FIELD)).alias("bid"),
+        decimal_number(field(AUCTION_BIDTIME_FIELD)).alias("bidtime"), field(AUCTION_BIDDER_FIELD).alias("bidder"),
+    ).filter(F.col("bid").isNotNull())
+    best = F.min(F.struct((-F.col("bid")).alias("lowest_last"), F.col("bidtime").isNull().alias("untimed"), "bidtime", "value",
+                          "bid", "bidder", "item"))
+    return bids.groupBy("auction").agg(
+        F.count("*").alias("bids"), F.countDistinct("bidder").alias("bidders"), best.alias("best")
+    ).select("auction", "best.item", "bids", "bidders", F.col("best.bid").alias("winning_bid"),
+             F.col("best.bidder").alias("winner"))

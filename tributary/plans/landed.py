@@ -16,6 +16,7 @@ from tributary.functions.text import batch_of
 from tributary.operators import ordered
 from tributary.operators import text as ops
 from tributary.sources.tables import read_table
+from tributary.streaming.checkpoints import staged
 
 FILE_BATCH_SECONDS = 10
 
@@ -79,6 +80,37 @@ def normalized_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toks.groupBy("token").agg(F.sum("n").alias("count"))
 
 
+def course_association_rules(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Courses named together on at least ``min_share`` of the lines that name
+    any, with the confidence and lift of each direction.
+
+    Both courses of such a pair are themselves that frequent.  There are at most
+    ``1 / min_share`` times as many frequent courses as a line names on average,
+    so each line is cut down to them before pairs are made."""
+    texts = landed_lines(spark, tables_dir).groupBy("value").agg(F.count("*").alias("n"))
+    lines = staged(texts.select("n", F.array_distinct(uc.normal_tokens(F.col("value"))).alias("courses")).filter(
+        F.size("courses") > 0))
+    total = ordered.scalar(lines.agg(F.sum("n")))
+    per_course = staged(
+        lines.select("n", F.explode("courses").alias("course")).groupBy("course").agg(F.sum("n").alias("course_lines"))
+        .filter(F.col("course_lines") / total >= min_share)
+    )
+    frequent = ordered.scalar(per_course.agg(F.collect_list("course")))
+    common = lines.select("n", F.array_intersect("courses", frequent).alias("courses")).filter(F.size("courses") > 1)
+    pairs = (
+        common.select("n", "courses", F.explode("courses").alias("course"))
+        .select("n", "course", F.explode("courses").alias("other_course"))
+        .filter("course != other_course")
+        .groupBy("course", "other_course").agg(F.sum("n").alias("lines"))
+        .filter(F.col("lines") / total >= min_share)
+    )
+    other = per_course.select(F.col("course").alias("other_course"), F.col("course_lines").alias("other_lines"))
+    confidence = F.col("lines") / F.col("course_lines")
+    return pairs.join(per_course, "course").join(other, "other_course").select(
+        "course", "other_course", "lines", confidence.alias("confidence"),
+        (confidence / (F.col("other_lines") / total)).alias("lift"))
+
+
 def file_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed file: batch, lines, blank lines, tokens and
     characters (Unicode code points)."""
@@ -157,6 +189,7 @@ __all__ = [
     "top_tokens_per_batch",
     "approx_distinct_tokens_per_batch",
     "normalized_token_counts",
+    "course_association_rules",
     "file_ingest_audit",
     "landed_file_batches",
     "duplicate_landed_files",

@@ -536,7 +536,6 @@ def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_history(history(spark, tables_dir, *HISTORY_COLUMNS))
 
 
-
 def history_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction numbers whose loads carry more than one distinct amount, a
     missing one included, with the first and the latest load's amount and time
@@ -554,3 +553,52 @@ def history_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_first.amount").alias("first_amount"), F.col("_first.loaded_at").alias("first_loaded_at"),
         F.col("_latest.amount").alias("latest_amount"), F.col("_latest.loaded_at").alias("latest_loaded_at"),
     )
+
+
+# ------------------------------------------------------------ customers' spending
+
+def first_sent(records: DataFrame) -> DataFrame:
+    """Usable messages of a known customer, each content once per partition at
+    its first offset; ``copies`` counts records stored twice at that offset."""
+    keyed = _content_keys(records)
+    fields = ("timestamp", "custid", "firstname", "city", "transactamt")
+    usable = msg.usable_transactions(keyed, keep=("partition", "offset", "timestamp", "_content"))
+    at_offset = usable.filter(F.col("custid").isNotNull()).groupBy(*CONTENT, "offset").agg(
+        F.count("*").alias("copies"), F.max(F.struct(*fields)).alias("m"))
+    firsts = at_offset.groupBy(*CONTENT).agg(F.min(F.struct("offset", "copies", "m")).alias("first"))
+    return firsts.select("partition", "first.offset", "first.copies", "first.m.*")
+
+
+def customer_lifetime_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per customer of the history table or the messages: name and
+    city from the latest message, numbers and totals of old and new
+    transactions.  Repeated loads and re-sent messages count once."""
+    old = history_upsert(spark, tables_dir).filter(F.col("custno").isNotNull()).groupBy(F.col("custno").alias("custid")).agg(
+        F.count("*").alias("old_transactions"), F.sum("amount").alias("old_total"), F.min("txndate").alias("first_date"))
+    records = txn_records(spark, tables_dir, "key", "value", "partition", "offset", "timestamp")
+    new = first_sent(records).groupBy("custid").agg(
+        F.sum("copies").alias("new_transactions"), F.sum(F.col("transactamt") * F.col("copies")).alias("new_total"),
+        F.max(F.struct("timestamp", "partition", "offset", "firstname", "city")).alias("latest"))
+    or_zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return old.join(new, "custid", "full").select(
+        "custid", "latest.firstname", "latest.city", or_zero("old_transactions"), "old_total",
+        or_zero("new_transactions"), "new_total",
+        (F.coalesce("old_total", F.lit(0.0)) + F.coalesce("new_total", F.lit(0.0))).alias("lifetime_total"),
+        "first_date", F.col("latest.timestamp").alias("last_seen"))
+
+
+def transaction_outlier_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each message's amount lies from its customer's past amounts, in
+    their standard deviations.  Customers with fewer than two different past
+    amounts have no spread and get no score."""
+    past = (
+        history_upsert(spark, tables_dir).filter("custno is not null and amount is not null")
+        .groupBy(F.col("custno").alias("custid")).agg(
+            F.count("*").alias("past_amounts"), F.avg("amount").alias("usual"), F.stddev_samp("amount").alias("spread"),
+            F.min("amount").alias("least"), F.max("amount").alias("most"))
+        .filter("least < most")
+    )
+    new = messages(spark, tables_dir).filter("custid is not null and transactamt is not null")
+    return new.join(past, "custid").select(
+        "partition", "offset", "custid", "transactamt", "past_amounts", "usual", "spread",
+        ((F.col("transactamt") - F.col("usual")) / F.col("spread")).alias("score"))
