@@ -8,6 +8,9 @@ one, and no surrogate is an entity of the corpus.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +33,12 @@ PATTERNS = {
 }
 ANY = "(?U)(?:" + "|".join(PATTERNS.values()) + ")"
 # What any of them needs.  It is quick to look for, and most texts have none.
-HINT = rf"[@0-9]|(?<!\p{{L}})(?:{MEN}|{WOMEN})\.? \p{{Lu}}"
+HINT = rf"[@\p{{Nd}}]|(?<!\p{{L}})(?:{MEN}|{WOMEN})\.? \p{{Lu}}"
 TITLE = rf"(?U)^(?:{MEN}|{WOMEN})\b\.? "
 
+# The decimal digits of all scripts, each script's from 0 to 9.
+DIGITS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Nd")
+
 # Given names by kind and script, and syllables that family names are made of.
 GIVEN = {
     ("man", "latin"): ["Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Georg", "Hugo"],
@@ -53,10 +59,17 @@ def kind_of(surface: Column) -> Column:
     return found
 
 
+def digit_like(c: Column, value: Column) -> Column:
+    """The digit ``value`` (0 to 9) in the script of the digit ``c``."""
+    at = F.position(c, F.lit(DIGITS)) - 1
+    return F.substring(F.lit(DIGITS), at - F.pmod(at, F.lit(10)) + value.cast("int") + 1, F.lit(1))
+
+
 def canonical(kind: Column, surface: Column) -> Column:
     """What is equal for all ways to write an entity."""
+    digits = F.translate(F.regexp_replace(surface, r"\P{Nd}", ""), DIGITS, "0123456789" * (len(DIGITS) // 10))
     return (
-        F.when(kind.isin("phone", "number"), F.regexp_replace(surface, r"\D", ""))
+        F.when(kind.isin("phone", "number"), digits)
         .when(kind == "email", F.lower(surface))
         .when(kind.isin("man", "woman"), F.regexp_replace(surface, TITLE, ""))
         .otherwise(surface)
@@ -75,7 +88,7 @@ def reshaped(value: Column) -> Column:
         h = _hash_at(i)
         letter = lambda first: F.char(F.pmod(h, F.lit(26)) + ord(first))
         return (
-            F.when(c.rlike("[0-9]"), F.pmod(h, F.lit(10)).cast("string"))
+            F.when(c.rlike(r"\p{Nd}"), digit_like(c, F.pmod(h, F.lit(10))))
             .when(c.rlike("[A-Z]"), letter("A"))
             .when(c.rlike(r"(?U)\p{L}"), letter("a"))
             .otherwise(c)
@@ -136,11 +149,11 @@ def assigned(entities: DataFrame, key: str, rounds: int = 50) -> DataFrame:
 
 
 def poured(kind: Column, surface: Column, surrogate: Column) -> Column:
-    """``surrogate`` written as ``surface`` is: with its separators, title and
-    capitals."""
-    place = lambda i: F.length(F.regexp_replace(F.substring(surface, F.lit(1), i + 1), r"\D", ""))
-    digits = F.array_join(
-        F.transform(F.split(surface, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(surrogate, place(i), F.lit(1))).otherwise(c)), "")
+    """``surrogate`` written as ``surface`` is: with its separators, script of
+    digits, title and capitals."""
+    place = lambda i: F.length(F.regexp_replace(F.substring(surface, F.lit(1), i + 1), r"\P{Nd}", ""))
+    digit = lambda c, i: F.when(c.rlike(r"\p{Nd}"), digit_like(c, F.substring(surrogate, place(i), F.lit(1)))).otherwise(c)
+    digits = F.array_join(F.transform(F.split(surface, ""), digit), "")
     return (
         F.when(kind.isin("phone", "number"), digits)
         .when(kind.isin("man", "woman"), F.concat(F.regexp_extract(surface, TITLE, 0), surrogate))
