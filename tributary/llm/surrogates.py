@@ -20,18 +20,29 @@ from tributary.streaming.checkpoints import staged
 
 MEN = r"Mr|Herrn?|Monsieur|Señor|Sr|господин[ау]?"
 WOMEN = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпож[аеу]"
+# Keys and digests: long, with both digits and letters.
+HEX = r"(?=[0-9]*+[A-Fa-f])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{32,}+"
+# A value with a digit that is assigned to a telling name, such as token = "...".
+ASSIGNED = (
+    r"(?<![\w+/.~-])(?=[\w+/.~-]{8})(?=[^\W\d]*+(?:[+/.~-]++[^\W\d]*+)*+\d)"
+    r"(?<=(?i:token|secret|passw(?:or)?d|pwd|api[_ -]?key|access[_ -]?key|private[_ -]?key)[\"']?\s{0,2}[:=]\s{0,2}[\"']?)"
+    r"[\w+/~-]++(?:\.[\w+/~-]++)*+=*+(?![(\[])"
+)
 # Java patterns by kind, in order of precedence.  Possessive runs and look-behinds
 # keep a failed match from being tried again inside the same word.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",
-    "secret": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
+    "secret": rf"\b(?:(?:AKIA|ASIA)[0-9A-Z]{{16}}|{HEX})\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}\b",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}\b"
+             # Behind a country code, digits in any groups; but no card number and no decimal fraction.
+             r"|(?<![\w+.,-])(?:\+|00(?!\d{7}|\d\d(?:[ -]\d{4}){3}\b))"
+             r"(?!\d\.\d++(?![ ./-]?\d))[1-9](?:[ ./-]?(?:\(\d{1,4}\)|\d)){6,14}+(?!\w|[.,]\d)",
     "number": r"(?<![\w.,-])(?:\d{3}-\d{2}-\d{4}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{9,19})(?![\w-]|[.,]\d)",
     "man": rf"\b(?:{MEN})\b\.? \p{{Lu}}[\p{{L}}'’-]++(?: \p{{Lu}}[\p{{L}}'’-]++)?",
     "woman": rf"\b(?:{WOMEN})\b\.? \p{{Lu}}[\p{{L}}'’-]++(?: \p{{Lu}}[\p{{L}}'’-]++)?",
 }
-ANY = "(?U)(?:" + "|".join(PATTERNS.values()) + ")"
+ANY = "(?U)(?:" + "|".join([*PATTERNS.values(), ASSIGNED]) + ")"
 # What any of them needs.  It is quick to look for, and most texts have none.
 HINT = rf"[@\p{{Nd}}]|(?<!\p{{L}})(?:{MEN}|{WOMEN})\.? \p{{Lu}}"
 TITLE = rf"(?U)^(?:{MEN}|{WOMEN})\b\.? "
@@ -53,7 +64,9 @@ SYLLABLES = {
 
 
 def kind_of(surface: Column) -> Column:
-    found = F.lit(None).cast("string")
+    """The kind of what :data:`ANY` found.  What matches none by itself was
+    found by the name before it, and is a secret."""
+    found = F.lit("secret")
     for kind, pattern in reversed(PATTERNS.items()):
         found = F.when(surface.rlike(f"(?U)^(?:{pattern})$"), kind).otherwise(found)
     return found
@@ -81,12 +94,13 @@ def _hash_at(i: Column, *parts: Column) -> Column:
     return F.pmod(F.xxhash64("digest", i, *parts), F.lit(1 << 40))
 
 
-def reshaped(value: Column) -> Column:
-    """``value`` with each digit and letter drawn anew from its own class."""
+def reshaped(value: Column, letters: int = 26) -> Column:
+    """``value`` with each digit and letter drawn anew from its own class, of
+    which the first ``letters`` are used."""
 
     def drawn(c: Column, i: Column) -> Column:
         h = _hash_at(i)
-        letter = lambda first: F.char(F.pmod(h, F.lit(26)) + ord(first))
+        letter = lambda first: F.char(F.pmod(h, F.lit(letters)) + ord(first))
         return (
             F.when(c.rlike(r"\p{Nd}"), digit_like(c, F.pmod(h, F.lit(10))))
             .when(c.rlike("[A-Z]"), letter("A"))
@@ -101,7 +115,7 @@ def invented(kind: Column, entity: Column, attempt: Column) -> Column:
     """The surrogate's canonical form, from the column ``digest``."""
     top = F.regexp_extract(entity, r"\.[^.]*$", 0)
     body = F.expr("left(entity, length(entity) - length(regexp_extract(entity, '[.][^.]*$', 0)))")
-    # Short addresses run out of others of their length: later attempts grow.
+    # Short addresses and passwords run out of others of their length: later attempts grow.
     extra = F.repeat(F.lit("x"), F.greatest(attempt - 2, F.lit(0)).cast("int"))
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (1 + F.pmod(_hash_at(i), F.lit(254))).cast("string")), ".")
 
@@ -115,7 +129,10 @@ def invented(kind: Column, entity: Column, attempt: Column) -> Column:
     cyrillic = entity.rlike(r"\p{IsCyrillic}")
     return (
         F.when(kind == "ip", octets)
-        .when(kind == "secret", F.concat(F.substring(entity, 1, 4), reshaped(F.expr("substring(entity, 5)"))))
+        .when(entity.rlike("^(?:AKIA|ASIA)[0-9A-Z]{16}$"),
+              F.concat(F.substring(entity, 1, 4), reshaped(F.expr("substring(entity, 5)"))))
+        .when((kind == "secret") & entity.rlike(f"^{HEX}$"), reshaped(entity, 6))
+        .when(kind == "secret", reshaped(F.concat(extra, entity)))
         .when(kind == "email", F.concat(reshaped(F.concat(extra, body)), top))
         .when((kind == "man") & cyrillic, name("man", "cyrillic"))
         .when(kind == "man", name("man", "latin"))
