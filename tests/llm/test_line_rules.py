@@ -40,12 +40,12 @@ def test_boilerplate_depletes(spark):
     footer = "All of this  text stands at the end of every page of this site as you can see here"
     rows = [(i, f"{own(i, 30)}\n{footer.upper() if i % 2 else footer}") for i in range(30)]
     rows += [(100, f"{footer}\n{own(100, 5)}"), (101, own(101, 30)), (102, None), (100, f"{footer}\n{own(100, 5)}")]
-    rows += [(200 + i, own(7777, 40)) for i in range(40)]  # copies of one text are not boilerplate
+    rows += [(200 + i, own(7777, 40)) for i in range(40)]  # each copy is a document that holds the lines
     docs = documents(spark, rows)
     out = judged(docs, max_texts=5)
     kept = {r.doc_id: (r.kept, r.lost_words) for r in out.collect()}
     assert out.count() == len(rows)
-    assert all(kept[i] == (True, 19) for i in range(30)) and all(kept[200 + i] == (True, 0) for i in range(40))
+    assert all(kept[i] == (True, 19) for i in range(30)) and all(kept[200 + i] == (False, 40) for i in range(40))
     assert kept[100] == (False, 19) and kept[101] == (True, 0) and kept[102] == (False, 0)
     text = docs.filter("doc_id = 1").join(out.select("doc_id", "boilerplate"), "doc_id").select(
         without_boilerplate("text", "boilerplate")).first()[0]
@@ -54,6 +54,15 @@ def test_boilerplate_depletes(spark):
     assert elsewhere.filter("lost_words > 0").count() == 0
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    footer = " ".join(f"footer{k}" for k in range(30))
+    rows = [(i, f"own{i}\n{footer}") for i in range(11)] + [(20, "one document in many rows " * 4)] * 15
+    many = [(100 + i, " ".join(f"w{i}x{k}" for k in range(20))) for i in range(1_500)]
+    for more in ([], many):
+        out = judged(documents(spark, rows + more))
+        assert {r.doc_id for r in out.filter("lost_words > 0").collect()} == set(range(11))
+
+
 def test_empty_table_and_missing_host(spark):
     assert judged(documents(spark, [])).count() == 0
     assert judged(documents(spark, [(None, "a b")]).withColumn("source", F.lit(None))).count() == 1

@@ -20,10 +20,8 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# A line is boilerplate in a host if more of its distinct texts than this, and
-# than this share of them, hold it.
+# A line is boilerplate in a host if more of its documents than this hold it.
 MAX_TEXTS = 10
-MAX_SHARE = 0.01
 # A document is depleted if boilerplate has more than this share of its words.
 MAX_LOST = 0.5
 
@@ -85,24 +83,15 @@ def counted(docs: DataFrame) -> DataFrame:
     return with_repeated_words(counts, "_hashes", "n_repeat_words").drop("_hashes")
 
 
-def boilerplate(rows: DataFrame, max_texts: int, max_share: float) -> DataFrame:
-    """``host`` and ``hash`` of the lines above both limits.  Copies of a text
-    count as one."""
-    texts = rows.select("host", KEY[1], "lines.hash").distinct()
-    sizes = texts.groupBy("host").agg(F.count("*").alias("texts"))
-    found = texts.select("host", F.explode(F.array_distinct("hash")).alias("hash")).groupBy("host", "hash").agg(
-        F.count("*").alias("n")
-    )
-    return (
-        found.filter(F.col("n") > max_texts)
-        .join(sizes, "host")
-        .filter(F.col("n") > F.col("texts") * max_share)
-        .select("host", "hash")
-    )
+def boilerplate(rows: DataFrame, max_texts: int) -> DataFrame:
+    """``host`` and ``hash`` of the lines that more than ``max_texts`` distinct
+    documents of the host hold.  Repeated rows count as one."""
+    documents = rows.select("host", *KEY, "lines.hash").dropDuplicates(["host", *KEY])
+    found = documents.select("host", F.explode(F.array_distinct("hash")).alias("hash"))
+    return found.groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") > max_texts).select("host", "hash")
 
 
-def judged(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS, max_share: float = MAX_SHARE,
-           max_lost: float = MAX_LOST) -> DataFrame:
+def judged(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS, max_lost: float = MAX_LOST) -> DataFrame:
     """Every row's ``doc_id``, counts, ``base_failed``, ``lost_words`` (words in
     boilerplate lines), ``boilerplate`` (the hashes of those lines) and
     ``kept``.
@@ -118,7 +107,7 @@ def judged(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS, ma
     )
     rows = staged(counted(rows))
     key = [*KEY, "host"]
-    common = staged(boilerplate(rows, max_texts, max_share))
+    common = staged(boilerplate(rows, max_texts))
     lost = (
         rows.select(*key, "lines").dropDuplicates(key).select(*key, F.explode("lines").alias("line"))
         .select(*key, F.col("line.hash").alias("hash"), F.col("line.words").alias("words"))
