@@ -33,6 +33,22 @@ def test_planted_passages_and_clean_texts(spark):
     assert text[by_id[105].start : by_id[105].end].decode().strip() in passage
 
 
+def test_passages_of_short_and_cut_sentences(spark):
+    rng = random.Random(5)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=rng.randrange(3, 9))) for _ in range(n)]
+    short = " ".join(w + "." * (i % 5 == 4) for i, w in enumerate(words(60)))
+    endless = " ".join(words(55))
+    rows = [(10 * k + i, " ".join([*words(9 + i), passage, *words(12)]))
+            for k, passage in enumerate([short, endless]) for i in range(3)]
+    got = {r.doc_id: r for r in repeated_passages(documents(spark, rows)).collect()}
+    assert set(got) == {0, 1, 2, 10, 11, 12}
+    for i, r in got.items():
+        passage = (short, endless)[i // 10]
+        found = dict(rows)[i][r.start : r.end]
+        assert found in passage and len(found.split()) == r.words >= len(passage.split()) - 14
+    assert got[2].kept_in[0] == 0 and got[2].removed and not got[0].removed
+
+
 def test_empty_table_and_long_text(spark):
     assert repeated_passages(documents(spark, [])).count() == 0
     rng = random.Random(1)

@@ -1,12 +1,16 @@
 """Passages that repeat across documents, found by the MinHash of short
-paragraphs.
+paragraphs and by runs of words.
 
 Texts are cut at line breaks and sentence ends, so a passage is found wherever
 it was pasted, also in the middle of a line.  Equal paragraphs become one by
 their hash.  The different ones are compared where a band of their MinHash
 signatures collides, verified by the exact Jaccard index of their word
-shingles, and clustered by connected components.  A passage is a run of
-neighbouring repeated paragraphs that is long enough to matter.
+shingles, and clustered by connected components.
+
+Short sentences, and those that were cut where a passage was pasted, are found
+by anchors: runs of eight words, chosen by their own hashes alone, so that a
+passage has the same ones wherever it stands.  A passage is a run of repeated
+paragraphs and anchors that is long enough to matter.
 """
 
 from __future__ import annotations
@@ -27,16 +31,23 @@ from tributary.streaming.checkpoints import staged
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Shorter paragraphs repeat by chance; they neither start nor break a passage.
+# Shorter paragraphs repeat by chance; only anchors cover them.
 MIN_PARAGRAPH_WORDS = 8
 MIN_PASSAGE_WORDS = 20
 
+ANCHOR_WORDS = 8
+# Of so many neighbouring runs of words, one at least is an anchor.  Not more
+# than a run has words, so that neighbouring anchors leave no word out.
+ANCHOR_WINDOW = 8
+
 # Hashes in a band.  More of them keep variants of a sentence apart that are not similar enough.
 BAND_ROWS = 6
 # Words that are hashed in one go.
 CHUNK_WORDS = 1 << 17
 
 _PARAGRAPH = re.compile(rb"[^\n.!?]+")
+# Lower-cases A-Z and turns what separates words or paragraphs into spaces.
+_WORDS = bytes(32 if b in b" \t\n\r\x0b\f.!?" else b for b in range(256)).lower()
 
 
 def tuned_bands(similarity: float, rows: int = BAND_ROWS, recall: float = 0.95) -> int:
@@ -51,12 +62,40 @@ def shingle_hashes(paragraph: bytes) -> list[int]:
             for i in range(max(1, len(words) - SHINGLE_WORDS + 1))]
 
 
-def paragraphs_of(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
-    """Start, end and words of the paragraphs that are long enough."""
+def paragraphs_of(text: bytes) -> Iterator[tuple[int, int, int, list[bytes]]]:
+    """Start, end, number of the first word and words of the paragraphs that
+    are long enough."""
+    number = 0
     for found in _PARAGRAPH.finditer(text):
         words = found[0].lower().split()
         if len(words) >= MIN_PARAGRAPH_WORDS:
-            yield found.start(), found.end(), words
+            yield found.start(), found.end(), number, words
+        number += len(words)
+
+
+def gram_hashes(h: np.ndarray, size: int) -> np.ndarray:
+    """A hash for every run of ``size`` words, given by their hashes."""
+    grams = np.zeros(len(h) - size + 1, np.uint64)
+    for k in range(size):
+        grams = (grams ^ h[k : k + len(grams)]) * np.uint64(0x9E3779B97F4A7C15)
+        grams ^= grams >> np.uint64(31)
+    return grams
+
+
+def anchors_of(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, number of the first word and digest of each anchor: the runs
+    of words with the smallest hash of a window."""
+    plain = text.translate(_WORDS)
+    words = plain.split()
+    if len(words) < ANCHOR_WORDS:
+        none = np.zeros(0, np.int64)
+        return none, none, none, none
+    grams = gram_hashes(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), ANCHOR_WORDS)
+    windows = np.lib.stride_tricks.sliding_window_view(grams, min(ANCHOR_WINDOW, len(grams)))
+    chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    inside = np.concatenate([[False], np.frombuffer(plain, np.uint8) != 32, [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2][chosen], edges[1::2][chosen + ANCHOR_WORDS - 1], chosen, grams[chosen].view(np.int64)
 
 
 def band_keys(paragraphs: list[list[bytes]], factors: np.ndarray, bands: int) -> np.ndarray:
@@ -66,10 +105,7 @@ def band_keys(paragraphs: list[list[bytes]], factors: np.ndarray, bands: int) ->
     # Padded, so that the last paragraph ends inside the array like the others.
     h = np.zeros(ends[-1] + SHINGLE_WORDS, np.uint64)
     h[: ends[-1]] = np.fromiter((xxhash.xxh3_64_intdigest(w) for words in paragraphs for w in words), np.uint64, ends[-1])
-    grams = np.zeros(ends[-1] + 1, np.uint64)
-    for k in range(SHINGLE_WORDS):
-        grams = (grams ^ h[k : k + len(grams)]) * np.uint64(0x9E3779B97F4A7C15)
-        grams ^= grams >> np.uint64(31)
+    grams = gram_hashes(h, SHINGLE_WORDS)
     # Shingles that cross a paragraph's end fall between the cuts.
     cuts = np.column_stack([ends - sizes, ends - SHINGLE_WORDS + 1]).ravel()
     keys = np.zeros((bands, len(paragraphs)), np.uint64)
@@ -81,11 +117,11 @@ def band_keys(paragraphs: list[list[bytes]], factors: np.ndarray, bands: int) ->
 
 def signed_paragraphs(docs: DataFrame, bands: int, rows: int = BAND_ROWS) -> DataFrame:
     """Every paragraph of ``docs``: :data:`KEY`, ``place`` (its number in the
-    text), byte ``start`` and ``end``, ``words``, ``digest`` of its words and
-    ``bands`` of its MinHash signature."""
+    text), byte ``start`` and ``end``, ``word`` (the number of its first one),
+    ``words``, ``digest`` of its words and ``bands`` of its MinHash signature."""
     rng = np.random.default_rng(11)
     factors = rng.integers(1, 1 << 63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    names = [*KEY, "place", "start", "end", "words", "digest"]
+    names = [*KEY, "place", "start", "end", "word", "words", "digest"]
     schema = pa.schema([*((n, pa.int64()) for n in names), ("bands", pa.list_(pa.int64()))])
 
     def signed(places: list[tuple], paragraphs: list[list[bytes]]) -> pa.RecordBatch:
@@ -101,8 +137,8 @@ def signed_paragraphs(docs: DataFrame, bands: int, rows: int = BAND_ROWS) -> Dat
         for batch in batches:
             ids, hashes = (batch.column(k).to_pylist() for k in KEY)
             for i, text in enumerate(batch.column("text")):
-                for place, (start, end, words) in enumerate(paragraphs_of(text.as_py())):
-                    places.append((ids[i], hashes[i], place, start, end, len(words)))
+                for place, (start, end, number, words) in enumerate(paragraphs_of(text.as_py())):
+                    places.append((ids[i], hashes[i], place, start, end, number, len(words)))
                     paragraphs.append(words)
                     size += len(words)
                     if size >= CHUNK_WORDS:
@@ -115,6 +151,32 @@ def signed_paragraphs(docs: DataFrame, bands: int, rows: int = BAND_ROWS) -> Dat
     return docs.select(*KEY, utf8("text").alias("text")).mapInArrow(run, f"{ddl}, bands array<bigint>")
 
 
+def repeated_anchors(docs: DataFrame) -> DataFrame:
+    """The anchors that occur in several rows of ``docs``: :data:`KEY`, byte
+    ``start`` and ``end``, ``word``, and ``keeper``, the first row's key."""
+    texts = docs.select(*KEY, utf8("text").alias("text"))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(anchors_of(text.as_py())[3]) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["digest"])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [anchors_of(text.as_py()) for text in batch.column("text")]
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+            columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in zip(*found, strict=True)] if found else [
+                pa.array([], pa.int64())] * 4
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(rows) for k in KEY), *columns],
+                                             [*KEY, "start", "end", "word", "digest"])
+
+    several = texts.select("text").mapInArrow(digests, "digest bigint").groupBy("digest").count().filter("count > 1")
+    names = ", ".join(f"{n} bigint" for n in [*KEY, "start", "end", "word", "digest"])
+    found = staged(texts.mapInArrow(places, names).join(several.select("digest"), "digest").distinct())
+    keepers = found.groupBy("digest").agg(F.min(F.struct(*KEY)).alias("keeper"))
+    return found.join(keepers, "digest").drop("digest")
+
+
 def shingle_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """``digest`` and ``shingles`` (distinct hashes) of the ``chosen``
     paragraphs, read from the text where each is ``first`` found."""
@@ -182,11 +244,15 @@ def similar_paragraphs(docs: DataFrame, distinct: DataFrame, min_similarity: flo
 
 def repeated_passages(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
                       min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
-    """One row per passage of at least ``min_words`` words whose paragraphs all
-    occur again, or nearly: ``doc_id``, its byte ``start`` and ``end`` in the
-    UTF-8 text, its ``words``, the ``clusters`` of its paragraphs, the
-    documents that keep them (``kept_in``, the first of each cluster), and
-    ``removed``: false where this document is the only one of them.
+    """One row per passage with at least ``min_words`` words in paragraphs that
+    occur again, or nearly, and in repeated anchors: ``doc_id``, its byte
+    ``start`` and ``end`` in the UTF-8 text, the number of these ``words``, the
+    ``clusters`` of its paragraphs (none if only anchors cover it), the
+    documents that keep them (``kept_in``, the first of each cluster or
+    anchor), and ``removed``: false where this document is the only one of them.
+
+    Anchors can miss up to seven words at either end of a passage, so a verbatim
+    one is always found from 14 words above ``min_words``.
 
     Null and empty texts have no passages.  Rows that repeat another are
     copies of it, and each is reported.  Other columns are ignored.
@@ -202,26 +268,39 @@ def repeated_passages(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
     groups = classes.groupBy("cluster").agg(F.sum("n").alias("n"), F.min("first").alias("keeper")).filter("n > 1")
     repeated = staged(classes.select("digest", "cluster").join(groups, "cluster").select("digest", "cluster", "keeper"))
     found = units.drop("bands").distinct().join(repeated, "digest")
-    by_text = found.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct(
-        "place", "start", "end", "words", "cluster", F.col(f"keeper.{KEY[0]}").alias("kept_in"),
-        (~F.struct(*KEY, "start", "end").eqNullSafe(F.col("keeper"))).alias("removed")))).alias("found"))
+    kept_in = F.col(f"keeper.{KEY[0]}").alias("kept_in")
+    found = found.select(*KEY, F.struct(
+        "word", "place", "start", "end", "words", "cluster", kept_in,
+        (~F.struct(*KEY, "start", "end").eqNullSafe(F.col("keeper"))).alias("removed")).alias("unit"))
+    anchors = repeated_anchors(texts).select(*KEY, F.struct(
+        "word", F.lit(None).cast("bigint").alias("place"), "start", "end", F.lit(ANCHOR_WORDS).cast("bigint").alias("words"),
+        F.lit(None).cast("bigint").alias("cluster"), kept_in,
+        (~F.struct(*KEY).eqNullSafe(F.col("keeper"))).alias("removed")).alias("unit"))
+    by_text = found.unionByName(anchors).groupBy(*KEY).agg(F.sort_array(F.collect_list("unit")).alias("found"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, units in zip(batch.column("doc_id").to_pylist(), batch.column("found"), strict=True):
                 passage: list[dict] = []
+                words = reach = 0  # repeated words of the passage, and the first word behind them
+                place = None  # of its last paragraph
                 for unit in [*units.as_py(), None]:
-                    if passage and (unit is None or unit["place"] != passage[-1]["place"] + 1):
-                        words = sum(u["words"] for u in passage)
+                    if passage and (unit is None or unit["word"] > reach and (
+                            place is None or unit["place"] != place + 1)):
                         if words >= min_words:
                             rows.append({
-                                "doc_id": doc_id, "start": passage[0]["start"], "end": passage[-1]["end"], "words": words,
-                                "clusters": [u["cluster"] for u in passage],
+                                "doc_id": doc_id, "start": passage[0]["start"], "end": max(u["end"] for u in passage),
+                                "words": words, "clusters": [u["cluster"] for u in passage if u["cluster"] is not None],
                                 "kept_in": sorted({u["kept_in"] for u in passage}),
                                 "removed": any(u["removed"] for u in passage)})
-                        passage = []
-                    passage.append(unit)
+                        passage, words, place = [], 0, None
+                    if unit:
+                        last = unit["word"] + unit["words"]
+                        words += max(0, last - max(unit["word"], reach if passage else 0))
+                        reach = max(last, reach if passage else 0)
+                        place = place if unit["place"] is None else unit["place"]
+                        passage.append(unit)
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("words", pa.int64()),
