@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.rows import documents
-from tributary.llm.token_files import MAGIC, SEQUENCE_IDS, WordEncoder, read_tokens, sequences, write_tokens
+from tributary.llm.token_files import MAGIC, SEQUENCE_IDS, encoder_of, read_tokens, sequences, write_tokens
 from tributary.sources.tables import read_table
 from tributary.streaming.checkpoints import checkpoint_dir
 
@@ -41,8 +41,9 @@ def round_trip(spark, docs, name, **options):
 def test_odd_texts(spark, name):
     end = Tokenizer.from_str(tokenizer(name)).id_to_token(2)
     texts = ["It's  A\ttest\r\n", None, "", " ", f"x {end} y{end}", "ΟΔΟΣ Straße é ́x y z\x0bq", "<|endoftext|> a<|endoftext|>b",
+             "<|EndOfText|> A", "x.) x., 'S. it's!? É.. Ⅷ. ½? _. x\x1cy\x85z\xa0\u2003q",
              "word " * 300_000, "a" * 5000, "日本語のテキスト 🙂"]
-    rows = [(7 * i % 11, t) for i, t in enumerate(texts)] + [(None, "no id"), (-5, "below")]
+    rows = [(7 * i % 17, t) for i, t in enumerate(texts)] + [(None, "no id"), (-5, "below")]
     _, got = round_trip(spark, documents(spark, rows, extra=True).repartition(5), name, file_ids=1000)
     assert got == slow(rows, name)
 
@@ -59,7 +60,7 @@ def test_whole_corpus(spark, root):
     docs = read_table(spark, f"{root}/sf0.001", "documents", "doc_id", "text")
     _, got = round_trip(spark, docs, LOWER)
     assert got == slow([tuple(r) for r in docs.collect()], LOWER)
-    assert WordEncoder(Tokenizer.from_str(tokenizer(LOWER))).by_word
+    assert encoder_of(tokenizer(LOWER)).by_word
 
 
 def test_files_are_arrow_files_that_can_be_mapped(spark):

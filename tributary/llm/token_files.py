@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tributary.llm.rows import KEY, key_columns
+from tributary.llm.rows import KEY, key_columns, utf8
 from tributary.sources.tables import read_table
 from tributary.streaming.checkpoints import checkpoint_dir, staged
 
@@ -39,46 +40,72 @@ SEQUENCE_IDS = 1024
 # Sequences in a record batch, and token ids after which a file ends with its document.
 BATCH_SEQUENCES = 1024
 FILE_IDS = 8 << 20
-# Words whose ids a task keeps.
-CACHED_WORDS = 1 << 20
-
-_SPACE = re.compile(r"[ \t\n\r]+")
+# Words whose ids are remembered before they count as old, and those that are old already go.
+CACHED_WORDS = 350_000
+
+
+class WordIds(dict):
+    """The ids of words, as the bytes of an array.  Missing words are encoded
+    when first asked for; of the others at least the latest are remembered."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: type, apart: bytes):
+        self.tokenizer, self.dtype, self.apart = tokenizer, dtype, apart
+        self.older: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(word)
+        if ids is None:
+            stem = word.rstrip(self.apart)
+            if len(stem) < len(word) and stem[-1:].isalnum():
+                ids = self[stem] + self[word[len(stem):]]
+            else:
+                ids = self.encode(word.decode())
+        self[word] = ids
+        return ids
 
+    def encode(self, text: str) -> bytes:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        return np.array(found.ids, self.dtype).tobytes()
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the words.
 
-    Equal to encoding whole texts as long as the tokenizer drops white space
-    and no token or special token contains any; :meth:`splits` tells.
-    """
+class TextEncoder:
+    """Encodes texts word by word, as most words come again, where the
+    tokenizer allows it: it must drop white space, which no special token may
+    contain.  If it also keeps closing punctuation apart, or ignores the case of
+    letters, fewer words are different.  Probes tell what holds."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
         self.dtype = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.by_word = self.splits(tokenizer)
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def splits(tokenizer: Tokenizer) -> bool:
-        """Whether white space only separates words for this tokenizer."""
-        probe = "a b\n\nc\t d"
-        ids = tokenizer.encode(probe, add_special_tokens=False).ids
-        apart = [i for word in probe.split() for i in tokenizer.encode(word, add_special_tokens=False).ids]
-        special = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        return ids == apart and not any(_SPACE.search(text) for text in special)
+        self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as an array's bytes."""
+        def same(whole: str, *parts: str) -> bool:
+            coded = [tokenizer.encode(text, add_special_tokens=False).ids for text in (whole, *parts)]
+            return coded[0] == [i for ids in coded[1:] for i in ids]
+
+        self.by_word = same("a b\n\nc\t d\r", *"abcd") and all(len(s.split()) == 1 for s in self.special)
+        apart = "".join(c for c in ".,;:!?" if all(same(x + c * n, x, c * n) for x in "x7" for n in (1, 2, 3)))
+        self.ignores_case = all(same(c, c.lower()) for c in string.ascii_uppercase)
+        self.words = WordIds(tokenizer, self.dtype, apart.encode())
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text, as the bytes of an array."""
         if not self.by_word:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-        words = _SPACE.split(text)
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+            return self.words.encode(text.decode())
+        lowered = text.lower() if self.ignores_case else text
+        if any(s in lowered for s in self.special):  # their own case matters
+            lowered = text
+        return b"".join(map(self.words.__getitem__, lowered.split()))
+
+
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer: str) -> TextEncoder:
+    """The encoder for a tokenizer's JSON.  Tasks that a Python worker runs one
+    after the other share it, with the words it knows."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return TextEncoder(Tokenizer.from_str(tokenizer))
 
 
 def arrow_file(ids: np.ndarray, doc_ids: list[int | None], ends: np.ndarray, place: dict, length: int = SEQUENCE_IDS) -> bytes:
@@ -115,8 +142,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        encoder = WordEncoder(Tokenizer.from_str(shipped.value))
+        encoder = encoder_of(shipped.value)
         end = np.array([end_id], encoder.dtype).tobytes()
         parts, doc_ids, ends, number, first = [], [], [0], 0, None
 
@@ -130,7 +156,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
             keys = (batch.column(name).to_pylist() for name in ("doc_id", KEY[1]))
             for doc_id, text_hash, text in zip(*keys, batch.column("text"), strict=True):
                 first = first if parts else text_hash
-                parts.append(encoder.encode(text.as_py() or "") + end)
+                parts.append(encoder.encode(text.as_py()) + end)
                 doc_ids.append(doc_id)
                 ends.append(ends[-1] + len(parts[-1]) // len(end))
                 if ends[-1] >= file_ids:
@@ -139,7 +165,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
         if parts:
             yield filled()
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *key_columns())
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8("text").alias("text"), *key_columns())
     ordered = rows.repartitionByRange("doc_id", KEY[1]).sortWithinPartitions("doc_id", KEY[1])
     files = ordered.select("doc_id", KEY[1], "text").mapInArrow(run, "value binary")
     # A string column takes any bytes and writes them as they are.
