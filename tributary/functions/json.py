@@ -12,7 +12,9 @@ helpers here do that.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,18 +108,23 @@ PROFILE_TEXT_FIELDS = (
 )
 
 
-def decode_once(df, keep, text: Column, parsed: Column):
-    """``df`` with ``keep``, ``_text`` and the decoded ``_msg``, computed once
-    per record.
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with ``columns``, each evaluated once per row.
 
-    The decoded struct passes through a one-element ``inline`` generator:
-    Catalyst cannot push a filter on generated columns below the generator, so
-    a later ``corrupt``/key filter does not get inlined into the scan as
-    several extra ``from_json`` calls per record."""
-    row = F.struct(*[F.col(k) for k in keep], text.alias("_text"), parsed.alias("_msg"))
+    The row passes through a one-element ``inline`` generator.  Catalyst copies
+    an expression into every filter and column that uses it, but not past a
+    generator."""
+    row = F.struct(*[F.col(c) for c in df.columns], *[column.alias(name) for name, column in columns.items()])
     return df.select(F.inline(F.array(row)))
 
 
+def decode_once(df: DataFrame, keep: Sequence[str], text: Column, schema: T.StructType) -> DataFrame:
+    """``keep``, ``_text``, the decoded ``_msg`` and ``_ok``, whether the text
+    is one complete object of this schema."""
+    parsed = computed_once(df.select(*keep, text.alias("_text")), _msg=parse(F.col("_text"), schema))
+    return computed_once(parsed, _ok=parsed_ok(F.col("_text"), F.col("_msg")))
+
+
 def parse(text: Column, schema: T.StructType) -> Column:
     """Permissive strict-JSON parse with a corrupt-record field."""
     return F.from_json(text, with_corrupt(schema), STRICT_OPTIONS)
@@ -213,12 +220,11 @@ def profile_has_bad_text(parsed: Column, text: Column) -> Column:
     )
 
 
-def reject_reason(value_text: Column, strict_ok: Column) -> Column:
-    """First reason a message is unusable: ``null_value``, ``not_json`` or
-    ``bad_type``; null for a usable message."""
+def reject_reason(value_text: Column) -> Column:
+    """First reason that makes an unusable message so: ``null_value``,
+    ``not_json`` or ``bad_type``."""
     return (
         F.when(value_text.isNull(), F.lit("null_value"))
-        .when(strict_ok, F.lit(None).cast("string"))
         .when(~is_json_object(value_text), F.lit("not_json"))
         .otherwise(F.lit("bad_type"))
     )

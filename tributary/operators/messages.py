@@ -30,11 +30,10 @@ def message_values(records: DataFrame, keep: Sequence[str] = ("topic", "partitio
 
 def parse_transactions(records: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset", "timestamp"),
                        amount_type: T.DataType = T.DoubleType()) -> DataFrame:
-    """Each record with its text (``_text``) and decoded struct (``_msg``),
-    parsed once; :func:`decoded_from` and :func:`rejects_from` derive the
-    decoded rows and the rejects from it."""
-    text = utf8_text(F.col("value"))
-    return js.decode_once(records, keep, text, js.parse(text, js.transaction_schema(amount_type)))
+    """Each record with its text (``_text``), decoded struct (``_msg``) and
+    usability (``_ok``), parsed and judged once; :func:`decoded_from` and
+    :func:`rejects_from` derive the decoded rows and the rejects from it."""
+    return js.decode_once(records, keep, utf8_text(F.col("value")), js.transaction_schema(amount_type))
 
 
 def decode_transactions(records: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset", "timestamp"),
@@ -48,11 +47,10 @@ def decode_transactions(records: DataFrame, keep: Sequence[str] = ("topic", "par
 
 def decoded_from(staged: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Decoded transaction rows of :func:`parse_transactions` output."""
-    ok = js.parsed_ok(F.col("_text"), F.col("_msg"))
     return staged.select(
         *keep,
-        *[F.when(ok, F.col("_msg").getField(f)).alias(f) for f in TXN_FIELDS],
-        (~ok).alias("corrupt"),
+        *[F.when(F.col("_ok"), F.col("_msg").getField(f)).alias(f) for f in TXN_FIELDS],
+        (~F.col("_ok")).alias("corrupt"),
     )
 
 
@@ -69,11 +67,10 @@ def transaction_rejects(records: DataFrame, keep: Sequence[str] = ("topic", "par
 
 
 def rejects_from(staged: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Rejected transaction records of :func:`parse_transactions` output."""
-    reason = js.reject_reason(F.col("_text"), js.parsed_ok(F.col("_text"), F.col("_msg")))
-    return staged.select(*keep, reason.alias("reason"), F.col("_text").alias("value")).filter(
-        F.col("reason").isNotNull()
-    )
+    """Rejected records of :func:`parse_transactions` or :func:`parse_profiles`
+    output."""
+    unusable = staged.filter(~F.col("_ok")).select(*keep, F.col("_text").alias("value"))
+    return unusable.select(*keep, js.reject_reason(F.col("value")).alias("reason"), "value")
 
 
 # ---------------------------------------------------------------- profiles
@@ -82,10 +79,9 @@ def parse_profiles(records: DataFrame, keep: Sequence[str] = ("partition", "offs
     """Each profile record with its text, decoded struct and usability
     (``_ok``), parsed once; the usable responses, rejects and flat rows are
     all derived from this."""
-    text = utf8_text(F.col("value"))
-    staged = js.decode_once(records, keep, text, js.parse(text, js.profile_schema()))
-    ok = js.parsed_ok(F.col("_text"), F.col("_msg")) & ~js.profile_has_bad_text(F.col("_msg"), F.col("_text"))
-    return staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    staged = js.decode_once(records, keep, utf8_text(F.col("value")), js.profile_schema())
+    ok = F.col("_complete") & ~js.profile_has_bad_text(F.col("_msg"), F.col("_text"))
+    return js.computed_once(staged.withColumnRenamed("_ok", "_complete"), _ok=ok).drop("_complete")
 
 
 def usable_profiles(records: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp")) -> DataFrame:
@@ -102,15 +98,7 @@ def usable_from(staged: DataFrame, keep: Sequence[str] = ("partition", "offset",
 
 def profile_rejects(records: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Unusable profile responses with the first reason."""
-    return profile_rejects_from(parse_profiles(records, keep), keep)
-
-
-def profile_rejects_from(staged: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """Rejected responses of :func:`parse_profiles` output."""
-    reason = js.reject_reason(F.col("_text"), F.col("_ok"))
-    return staged.select(*keep, reason.alias("reason"), F.col("_text").alias("value")).filter(
-        F.col("reason").isNotNull()
-    )
+    return rejects_from(parse_profiles(records, keep), keep)
 
 
 def explode_records(df: DataFrame, array_col: Column | str, keep: Sequence[str], element: str = "res",

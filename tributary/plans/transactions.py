@@ -233,27 +233,24 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normal.join(shared, "normal").select("normal", "city", "messages")
 
 
-_UPDTS_SHAPE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?)\z"
+_UPDTS_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d(?:\.\d{1,6})?\z"
 
 
 def utc_time_of(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.ffffff]`` read as UTC; null for anything else.
     Independent of the session time zone."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _UPDTS_SHAPE, i)
+    def part(start: int, length: int, kind: str = "int") -> Column:
+        return F.substring(text, start, length).cast(kind)
 
-    ok = F.coalesce(text.rlike(_UPDTS_SHAPE), F.lit(False))
-    ts = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), part(4).cast("int"),
-        part(5).cast("int"), part(6).cast("decimal(16,6)"), F.lit("UTC"),
-    )
-    return F.when(ok, ts)
+    ts = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                              part(18, 9, "decimal(16,6)"), F.lit("UTC"))
+    return F.when(text.rlike(_UPDTS_SHAPE), ts)
 
 
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable messages whose own update time lags their arrival by more than
     an hour."""
-    m = messages(spark, tables_dir).withColumn("updts_ts", utc_time_of(F.col("updts")))
+    m = js.computed_once(messages(spark, tables_dir), updts_ts=utc_time_of(F.col("updts")))
     lag = (F.unix_micros("timestamp") - F.unix_micros("updts_ts")).cast("double") / 1_000_000
     return (
         m.withColumn("lag_seconds", lag)
@@ -455,7 +452,7 @@ def event_time_window_sums(messages_df: DataFrame, window_minutes: int = 1, wate
     current one only evicts state).  Both marks come from distributed prefix
     maxima over the batches and an equi-join, not from one ordered pass.
     """
-    m = messages_df.withColumn("event_time", utc_time_of(F.col("updts"))).filter(F.col("event_time").isNotNull())
+    m = js.computed_once(messages_df, event_time=utc_time_of(F.col("updts"))).filter(F.col("event_time").isNotNull())
     per_batch = staged(m.groupBy("batch_id").agg(F.max("event_time").alias("_max_event"))).withColumn("_g", F.lit(0))
     seen = ordered.exclusive_prefix(per_batch, ["_g"], "batch_id", "_max_event", out="_seen", block_size=86_400,
                                     how="max")
