@@ -16,7 +16,7 @@ from tests.compare import diff_rows, duck, normalise
 from tributary.functions.pyjson import member_types_of
 from tributary.functions.unicode import normal_tokens_of
 from tributary.plans import landed, profiles, reference_sql, topics, transactions
-from tributary.sinks.history import SnapshotStore
+from tributary.sinks.history import HistoryStore
 
 FOLDERS = ("sf0.01", "odd")
 
@@ -251,7 +251,7 @@ def test_change_history_merged_batch_by_batch_matches_whole(spark, root, tmp_pat
     rows = profiles.flat_rows(spark, tables).filter("username is not null")
     cuts = sorted({r.batch_id for r in rows.select("batch_id").distinct().collect()})
     edges = [cuts[0], cuts[len(cuts) // 3], cuts[2 * len(cuts) // 3], cuts[-1] + 1]
-    store = SnapshotStore(str(tmp_path / "history"), profiles.merge_change_history)
+    store = HistoryStore(str(tmp_path / "history"), "username", profiles.merge_change_history)
     for i in range(3):
         part = rows.filter((F.col("batch_id") >= edges[i]) & (F.col("batch_id") < edges[i + 1]))
         store.write_batch(part, i)

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from tributary.operators import text as ops
 from tests.compare import diff_rows, normalise
 from tributary.plans import audits, profiles, topics, transactions
-from tributary.sinks.batch import append_sink, commit_log_sink, partition_sink, quarantine_sink, text_pairs_sink
-from tributary.sinks.history import SnapshotStore
+from tributary.sinks.batch import append_sink, commit_log_sink, committed_positions, partition_sink, quarantine_sink, text_pairs_sink
+from tributary.sinks.history import HistoryStore
 from tributary.sinks.keyed import KeyedStore
 from tributary.sources import streams
 from tributary.streaming import jobs
-from tributary.streaming.progress import ProgressLog
+from tributary.streaming.progress import ProgressLog, read_progress
 
 
 def fresh() -> str:
@@ -188,7 +188,7 @@ def test_profile_stream_upserts_latest_documents(spark, root, pieces):
     store = jobs.document_store(fresh(), "custid")
     commits = fresh()
     quarantine = fresh()
-    history = SnapshotStore(fresh(), profiles.merge_change_history)
+    history = HistoryStore(fresh(), "username", profiles.merge_change_history)
     stream = streams.log_table_stream(spark, folder, max_files_per_trigger=1)
     jobs.profile_document_job(stream, store.write_batch, os.path.join(fresh(), "ckpt"), as_of="2026-03-02",
                               quarantine=quarantine_sink(quarantine), history=history,
@@ -396,3 +396,81 @@ def test_progress_rows_account_for_every_record(spark, root):
     assert all(abs((dt.datetime.now() - r.started_at).total_seconds()) < 86_400 for r in latencies)
     total = progress.agg(F.sum("input_rows")).collect()[0][0]
     assert total == spark.read.parquet(os.path.join(root, "sf0.001", "word_topic.parquet")).count()
+
+
+def rest_of(spark, folder, commits, group_id):
+    """A folder with the staged records that the group has not committed."""
+    reached = committed_positions(spark.read.parquet(commits), group_id)
+    rows = spark.read.parquet(folder).join(reached, ["topic", "partition"], "left").filter(
+        "offset >= coalesce(start_offset, 0)").drop("start_offset")
+    out = os.path.join(fresh(), "log")
+    rows.coalesce(1).write.parquet(out)
+    return out
+
+
+def test_new_checkpoint_from_stored_positions_keeps_all_documents(spark, root):
+    tables = os.path.join(root, "sf0.001")
+    history = transactions.history(spark, tables)
+    streams_of = {
+        "txnno": ("txn_topic", "txn-enricher", transactions.enriched_transaction_documents(spark, tables)),
+        "custid": ("profile_topic", "profile-indexer", profiles.profile_documents(spark, tables).drop("curts")),
+    }
+    versions = HistoryStore(fresh(), "username", profiles.merge_change_history, buckets=8)
+    for key, (table, group, wanted) in streams_of.items():
+        whole, commits, sums = stage_log(spark, table, root, 4), fresh(), fresh()
+        first = os.path.join(fresh(), "log")
+        os.makedirs(first)
+        for name in sorted(os.listdir(whole))[:2]:
+            os.link(os.path.join(whole, name), os.path.join(first, name))
+        store = jobs.document_store(fresh(), key)
+        for run in range(2):
+            folder = first if run == 0 else rest_of(spark, whole, commits, group)
+            stream = streams.log_table_stream(spark, folder, max_files_per_trigger=1)
+            checkpoint, commit = os.path.join(fresh(), "ckpt"), [commit_log_sink(commits, group)]
+            if key == "txnno":
+                jobs.transaction_enrichment_job(stream, history, checkpoint, [partition_sink(sums)], store.write_batch,
+                                                commit_sinks=commit, available_now=True)
+            else:
+                jobs.profile_document_job(stream, store.write_batch, checkpoint, as_of="2026-03-02", history=versions,
+                                          commit_sinks=commit, available_now=True)
+            if run == 0:
+                store.compact(spark)
+        assert sorted(store.read(spark).select(wanted.columns).collect(), key=str) == sorted(wanted.collect(), key=str)
+        store.compact(spark)
+        assert sorted(store.read(spark).select(wanted.columns).collect(), key=str) == sorted(wanted.collect(), key=str)
+        if key == "txnno":
+            got = spark.read.parquet(sums).groupBy("city").agg(F.sum("transactsum").alias("s"))
+            totals = transactions.city_running_totals(spark, tables).select("city", "transactsum")
+            assert not diff_rows(normalise(got.collect()), normalise(totals.collect()))
+    whole = profiles.profile_change_history(spark, tables)
+    assert versions.read(spark).select("username").distinct().count() == whole.select("username").distinct().count()
+
+
+def test_a_changed_user_rewrites_one_bucket(spark):
+    kept = lambda stored, rows: rows if stored is None else stored.unionByName(rows)
+    store = HistoryStore(fresh(), "k", kept, buckets=8)
+    rows = lambda ids, offset: spark.createDataFrame([(i, 0, offset + (i or 0)) for i in ids], "k int, partition int, offset long")
+    store.write_batch(rows(range(50), 0), 0)
+    files = lambda: {name for name in store.read(spark).inputFiles()}
+    before = files()
+    store.write_batch(rows([7], 100), 1)
+    assert len(before) == 8 and len(before - files()) == 1 == len(files() - before)
+    store.write_batch(rows([7], 100), 2)  # read again after a restart: merged already
+    assert store.read(spark).count() == 51
+    store.write_batch(rows([None], 900), 3)
+    assert store.read(spark).count() == 51
+
+
+def test_previews_and_progress_of_the_enrichment_stream(spark, root):
+    folder, tables = stage_log(spark, "txn_topic", root, 3), os.path.join(root, "sf0.001")
+    decoded, joined, checkpoint = fresh(), fresh(), os.path.join(fresh(), "ckpt")
+    jobs.transaction_enrichment_job(
+        streams.log_table_stream(spark, folder, max_files_per_trigger=1), transactions.history(spark, tables), checkpoint, [],
+        available_now=True, previews=(partition_sink(decoded), partition_sink(joined)))
+    records = transactions.txn_records(spark, tables, "offset").count()
+    assert spark.read.parquet(decoded).count() == records
+    assert spark.read.parquet(joined).count() == transactions.transaction_history_join(spark, tables).count()
+    progress = read_progress(spark, checkpoint)
+    assert progress.filter("input_rows > 0").select("batch_id").distinct().count() == 3
+    assert progress.agg(F.sum("input_rows")).first()[0] == records
+    assert {r.query_name for r in audits.batch_latencies(progress).collect()} == {"transaction_enrichment"}

@@ -4,6 +4,7 @@ are keyed by ``batch_id`` so that a replayed batch replaces its own output."""
 from tributary.sinks.batch import (
     append_sink,
     commit_log_sink,
+    committed_positions,
     console_sink,
     elasticsearch_sink,
     jdbc_sink,
@@ -11,17 +12,20 @@ from tributary.sinks.batch import (
     quarantine_sink,
     text_pairs_sink,
 )
+from tributary.sinks.history import HistoryStore
 from tributary.sinks.keyed import KeyedStore, upsert_sink
 
 __all__ = [
     "append_sink",
     "commit_log_sink",
+    "committed_positions",
     "console_sink",
     "elasticsearch_sink",
     "jdbc_sink",
     "partition_sink",
     "quarantine_sink",
     "text_pairs_sink",
+    "HistoryStore",
     "KeyedStore",
     "upsert_sink",
 ]
