@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import batch_of, utf8_text
 from tributary.operators import offsets as off
-from tributary.operators import ordered
+from tributary.operators import ordered, temporal
 from tributary.operators import text as ops
 from tributary.sources.tables import TOPIC_INTERVALS, all_topics, read_table
 
@@ -172,6 +172,28 @@ def restart_positions(spark: SparkSession, tables_dir: str, records: DataFrame,
     return off.restart_positions(latest_commits(spark, tables_dir), records, consumers)
 
 
+COMMIT = ("group_id", "topic", "partition", "committed_at", "committed_offset")
+
+
+def commit_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commit, the records between the group's previous position and its
+    own, and how long they had waited in the log.  A commit that goes back
+    covers none, and what is read again counts again."""
+    records = all_topics(spark, tables_dir, "topic", "partition", "offset", "timestamp")
+    order = Window.partitionBy("group_id", "topic", "partition").orderBy("committed_at", "committed_offset")
+    ends = off.partition_ends(records).select("topic", "partition", "first_offset", "log_end")
+    commits = (
+        read_table(spark, tables_dir, "consumer_offsets", *COMMIT).distinct()
+        .withColumn("_before", F.lag("committed_offset").over(order)).join(ends, ["topic", "partition"])
+        .withColumn("_low", F.greatest("_before", "first_offset")).withColumn("_high", F.least("committed_offset", "log_end"))
+    )
+    wait = temporal.seconds_between("committed_at", "timestamp")
+    found = temporal.range_join(records, commits, ["topic", "partition"], "offset", "_low", "_high", width=4096)
+    waits = found.groupBy(*COMMIT).agg(F.count("*").alias("records"), F.avg(wait).alias("mean_wait"), F.max(wait).alias("max_wait"))
+    return commits.select(*COMMIT).join(waits, [*COMMIT], "left").select(
+        *COMMIT, F.coalesce("records", F.lit(0)).cast("bigint").alias("records"), "mean_wait", "max_wait")
+
+
 def keys_in_several_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-null message keys that occur in more than one partition of their
     topic (a producer that partitions by key never does this)."""

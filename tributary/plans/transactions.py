@@ -558,7 +558,7 @@ def first_sent(records: DataFrame) -> DataFrame:
     """Usable messages of a known customer, each content once per partition at
     its first offset; ``copies`` counts records stored twice at that offset."""
     keyed = _content_keys(records)
-    fields = ("timestamp", "custid", "firstname", "city", "transactamt")
+    fields = ("timestamp", "custid", "firstname", "city", "transactamt", "updts")
     usable = msg.usable_transactions(keyed, keep=("partition", "offset", "timestamp", "_content"))
     at_offset = usable.filter(F.col("custid").isNotNull()).groupBy(*CONTENT, "offset").agg(
         F.count("*").alias("copies"), F.max(F.struct(*fields)).alias("m"))
