@@ -41,7 +41,7 @@ SEQUENCE_IDS = 1024
 BATCH_SEQUENCES = 1024
 FILE_IDS = 8 << 20
 # Words whose ids are remembered before they count as old, and those that are old already go.
-CACHED_WORDS = 350_000
+CACHED_WORDS = 500_000
 
 
 class WordIds(dict):
