@@ -105,3 +105,23 @@ def test_streamed_sessions_equal_the_batch_form(spark, root):
     assert got.count() > 0
     assert not diff_rows(normalise(got.collect()), normalise(wanted.filter(F.col("ended") <= closed).collect()))
     assert read_table(spark, os.path.join(root, "sf0.001"), "txn_topic").count() >= got.agg(F.sum("messages")).first()[0]
+
+
+def test_streamed_refund_matches_equal_the_batch_form(spark):
+    tables, whole = fresh(), []
+    # Messages made up for the test: customer, amount and second of arrival, some out of order.
+    sent = [(1, 5, 0), (1, -5, 3600), (1, -5, 3601), (2, 7, 20), (2, -7, 10), (2, -7, 25), (3, -9, 61), (3, 9, 60), (1, 5, 3500),
+            (2, -8, 26), (1, -5, 3600)]
+    for i, (custid, amount, second) in enumerate(sent):
+        text = f'{{"custid": {custid}, "transactamt": {amount}}}'
+        whole.append((None, text.encode(), "txn-events", 0, i, at(second), 1))
+    path = os.path.join(tables, "txn_topic.parquet")
+    for part in (whole[:4], whole[4:8], whole[8:]):
+        spark.createDataFrame(part, streams.KAFKA_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    out = fresh()
+    jobs.quick_refunds_job(streams.log_table_stream(spark, path, max_files_per_trigger=1), partition_sink(out),
+                           os.path.join(fresh(), "ckpt"), delay="2 hours", available_now=True)
+    wanted = customers.quick_refunds(spark, tables)
+    got = spark.read.parquet(out).select(wanted.columns)
+    assert wanted.count() == 7
+    assert not diff_rows(normalise(got.collect()), normalise(wanted.collect()))

@@ -16,6 +16,7 @@ from tributary.streaming.checkpoints import staged
 SESSION_GAP_SECONDS = 5 * 60
 SILENCE_SECONDS = 30 * 60
 TRAVEL_SECONDS = 10 * 60
+REFUND_SECONDS = 3600
 
 
 def timed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +75,26 @@ def history_known_at_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("partition", "offset", "custid", "known.txnno", "known.amount", "known.loaded_at")
 
 
+def purchases_and_refunds(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Messages with a positive amount, and those with a negative one as
+    ``refund_at`` and the ``amount`` given back."""
+    known = messages.filter("custid is not null")
+    purchases = known.filter("transactamt > 0").select("custid", F.col("transactamt").alias("amount"), F.col("timestamp").alias("bought_at"))
+    refunds = known.filter("transactamt < 0").select("custid", (-F.col("transactamt")).alias("amount"), F.col("timestamp").alias("refund_at"))
+    return purchases, refunds
+
+
+def quick_refunds(spark: SparkSession, tables_dir: str, seconds: int = REFUND_SECONDS) -> DataFrame:
+    """Refunds that give back exactly what the customer paid within the hour
+    before, with the time of each such purchase."""
+    purchases, refunds = purchases_and_refunds(txn.messages(spark, tables_dir))
+    width = seconds * temporal.MICROS
+    spans = refunds.withColumn("_high", F.unix_micros("refund_at") + 1).withColumn("_low", F.col("_high") - 1 - width)
+    found = temporal.range_join(purchases.withColumn("_at", F.unix_micros("bought_at")), spans, ["custid", "amount"], "_at",
+                                "_low", "_high", width)
+    return found.select("custid", "amount", "bought_at", "refund_at")
+
+
 DIMENSIONS = ("month", "category", "product", "spendby")
 
 

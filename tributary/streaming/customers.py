@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tributary.functions import json as js
 from tributary.operators import messages as msg
-from tributary.plans.customers import SESSION_GAP_SECONDS, SILENCE_SECONDS
+from tributary.plans.customers import REFUND_SECONDS, SESSION_GAP_SECONDS, SILENCE_SECONDS, purchases_and_refunds
 from tributary.plans.transactions import utc_time_of
 from tributary.sinks.batch import Sink
 from tributary.sinks.keyed import KeyedStore
@@ -95,3 +95,18 @@ def customer_sessions_job(stream: DataFrame, sink: Sink, checkpoint: str, delay:
     )
     return run_batches(found, sink, checkpoint, run.pop("interval", "1 second"), query_name="customer_sessions",
                        output_mode="append", **run)
+
+
+def quick_refunds_job(stream: DataFrame, sink: Sink, checkpoint: str, seconds: int = REFUND_SECONDS,
+                      delay: str = "10 seconds", **run) -> StreamingQuery:
+    """Matches refunds with purchases of the same customer and amount in the
+    ``seconds`` before, whichever the log delivers first.  State holds each side
+    only as long as a partner can still come; ``delay`` is how far the
+    partitions of the log may run apart."""
+    purchases, refunds = purchases_and_refunds(msg.usable_transactions(stream, keep=("timestamp",)))
+    bought, back = purchases.withWatermark("bought_at", delay).alias("p"), refunds.withWatermark("refund_at", delay).alias("r")
+    near = F.expr(f"r.custid = p.custid and r.amount = p.amount and r.refund_at >= p.bought_at "
+                  f"and r.refund_at <= p.bought_at + interval {seconds} seconds")
+    found = bought.join(back, near).select("p.custid", "p.amount", "bought_at", "refund_at")
+    return run_batches(found, sink, checkpoint, run.pop("interval", "1 second"), query_name="quick_refunds",
+                       output_mode="append", **run)
