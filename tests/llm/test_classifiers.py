@@ -37,6 +37,15 @@ def test_held_out_texts(spark, scorer):
     assert np.mean(right) > 0.95
 
 
+@pytest.mark.parametrize("scorer", SCORERS)
+def test_partitions_change_no_score(spark, scorer):
+    docs = documents(spark, made_up(3, 120))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90)], "doc_id long, label int")
+    whole, split = ({r.doc_id: r.score for r in scorer(d, labels).collect()}
+                    for d in (docs.coalesce(1), docs.repartition(7, "text")))
+    assert whole == pytest.approx(split, abs=1e-9)
+
+
 @pytest.mark.parametrize("scorer", SCORERS)
 def test_odd_rows(spark, scorer):
     long = "word " * 300_000

@@ -56,12 +56,17 @@ def index_vectors() -> tuple[np.ndarray, np.ndarray]:
     return plus, (plus + rng.integers(1, DIMENSIONS, BUCKETS)) % DIMENSIONS
 
 
-def context_sums(tokens: np.ndarray) -> np.ndarray:
-    """Sum of the index vectors on either side of each bucket's tokens."""
+def context_sums(texts: list[np.ndarray]) -> np.ndarray:
+    """Sum of the index vectors on either side of each bucket's tokens, none
+    of them from another text."""
     plus, minus = index_vectors()
     cells = BUCKETS * DIMENSIONS
     total = np.zeros(cells, np.int64)
-    for here, beside in ((tokens[:-1], tokens[1:]), (tokens[1:], tokens[:-1])):
+    tokens, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
+    inside = np.ones(max(len(tokens) - 1, 0), bool)
+    inside[ends[(ends > 0) & (ends < len(tokens))] - 1] = False
+    left, right = tokens[:-1][inside], tokens[1:][inside]
+    for here, beside in ((left, right), (right, left)):
         total += np.bincount(here * DIMENSIONS + plus[beside], minlength=cells)
         total -= np.bincount(here * DIMENSIONS + minus[beside], minlength=cells)
     return total.reshape(BUCKETS, DIMENSIONS)
@@ -80,11 +85,11 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
             for text in batch.column("text"):
                 waiting.append(token_buckets(text.as_py(), known))
                 size += len(waiting[-1])
-                if size > 1_000_000:  # texts follow one another; their borders hardly count
-                    total += context_sums(np.concatenate(waiting))
+                if size > 1_000_000:
+                    total += context_sums(waiting)
                     waiting, size = [], 0
         if size:
-            total += context_sums(np.concatenate(waiting))
+            total += context_sums(waiting)
         seen = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(c) for c in total[seen].T)], ["bucket", *names])
 
@@ -177,9 +182,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
     ``label``).
 
     Word vectors come from all texts; the network is fitted on at most
-    ``max_examples`` labelled ones.  Only texts are used to score.  Null texts
-    count as empty, and an empty text gets a score like any other.  Labels
-    other than 0 and 1 are ignored.
+    ``max_examples`` labelled ones.  Only texts are used to score, and how
+    the table is split into partitions makes no difference.  Null texts count
+    as empty, and an empty text gets a score like any other.  Labels other than
+    0 and 1 are ignored.
     """
     vectors = word_vectors(docs)
 
@@ -194,7 +200,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
                                                          utf8("text").alias("text"))
     table = sample.mapInArrow(pool, "label int, x array<float>").toArrow()
     x = np.array(table.column("x").to_pylist(), np.float32).reshape(len(table), 2 * DIMENSIONS + 1)
-    network = fit_network(x, table.column("label").to_numpy())
+    y = table.column("label").to_numpy()
+    order = np.lexsort([y, *x.T])  # rows arrive in any order, and the fit depends on it
+    network = fit_network(x[order], y[order])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Buckets()
