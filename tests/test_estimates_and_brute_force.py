@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import permutations
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.compare import diff_rows, duck, normalise
 from tributary.functions.pyjson import member_types_of
 from tributary.functions.unicode import normal_tokens_of
-from tributary.plans import landed, profiles, reference_sql, topics, transactions
+from tributary.plans import customers, landed, profiles, reference_sql, topics, transactions
 from tributary.sinks.history import HistoryStore
 
 FOLDERS = ("sf0.01", "odd")
@@ -259,3 +260,43 @@ def test_change_history_merged_batch_by_batch_matches_whole(spark, root, tmp_pat
     got = normalise(store.read(spark).collect())
     want = normalise(profiles.profile_change_history(spark, tables).collect())
     assert not diff_rows(got, want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_trending_words_match_exact_shares(spark, root, folder):
+    counts = defaultdict(Counter)
+    for r in table_rows(root, folder, "word_topic", ["value", "timestamp"]):
+        slot = int(r["timestamp"].replace(tzinfo=dt.timezone.utc).timestamp()) // 600
+        counts[slot].update(normal_tokens_of(None if r["value"] is None else r["value"].decode()) or [])
+    want = []
+    for slot, now in counts.items():
+        before = counts.get(slot - 1)
+        if not before:
+            continue
+        share = lambda c, t: Fraction(c[t], c.total())
+        rises = sorted((share(before, t) - share(now, t), t.encode(), t) for t in now if share(now, t) > share(before, t))
+        start = dt.datetime.fromtimestamp(slot * 600, dt.timezone.utc).replace(tzinfo=None)
+        want += [(start, i + 1, t, now[t], float(share(now, t)), float(share(before, t))) for i, (_, _, t) in enumerate(rises[:10])]
+    got = topics.trending_words(spark, os.path.join(root, folder)).collect()
+    assert not diff_rows(normalise(got), normalise(want))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sales_forecast_is_as_good_as_the_mean(spark, root, folder):
+    tables = os.path.join(root, folder)
+    sales = Counter()
+    for r in transactions.history_upsert(spark, tables).collect():
+        if r.category is not None and r.txndate is not None:
+            sales[r.category, r.txndate] += r.amount or 0
+    first, last = min(d for _, d in sales), max(d for _, d in sales)
+    rows = customers.category_sales_forecast(spark, tables).collect()
+    day = dt.timedelta(days=1)
+    assert {(r.category, r.day) for r in rows} == {(c, last + i * day) for c, _ in sales for i in range(-27, 29)}
+    assert len(rows) == len({(r.category, r.day) for r in rows}) and all(r.forecast is not None for r in rows)
+    assert all((r.actual is None) == (r.day > last) for r in rows)
+    tested = [r for r in rows if r.day <= last]
+    assert all(abs(r.actual - sales[r.category, r.day]) < 1e-6 for r in tested)
+    known = (last - first).days - 27
+    mean = {c: sum(v for (d, t), v in sales.items() if d == c and t <= last - 28 * day) / known for c, _ in sales}
+    error = sum((r.forecast - r.actual) ** 2 for r in tested)
+    assert error <= 1.05 * sum((mean[r.category] - r.actual) ** 2 for r in tested)

@@ -44,6 +44,15 @@ def test_as_of_join_with_a_dominant_key(spark):
     assert sorted((r.v, r.valid and r.valid.v) for r in got) == sorted((v, valid(k, t)) for k, t, v in left)
 
 
+def test_latest_reaching_with_a_dominant_key(spark):
+    chance = random.Random(4)
+    rows = [(chance.choice([1] * 9 + [2]), (i,), float(chance.choice([-9, -5, -2, 1, 2, 3, 5, 8])), i // 40) for i in range(600)]
+    df = spark.createDataFrame(rows, "key long, place struct<at:long>, amount double, block int").repartition(5)
+    got = {r.place.at: r.found and r.found.at for r in temporal.latest_reaching(df, "block").collect()}
+    before = lambda k, i, a: max((j for q, (j,), b, _ in rows if q == k and j < i and b >= -a), default=None)
+    assert got == {i: before(k, i, a) for k, (i,), a, _ in rows if a < 0}
+
+
 def test_sessions_split_by_blocks_and_joined_by_a_late_row(spark):
     chance = random.Random(2)
     rows = [(chance.choice([1] * 9 + [2]), at(chance.randrange(50_000)), chance.choice([None, 1, 2])) for _ in range(400)]

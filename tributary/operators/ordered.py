@@ -60,6 +60,21 @@ def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)
 
 
+def count_smaller(df: DataFrame, value: str, out: str, width: float) -> DataFrame:
+    """Adds ``out``: how many rows have a strictly smaller ``value``, a number
+    that is never null.  Equal values are counted together, and running sums
+    go over blocks of this ``width`` first, so no task orders all rows."""
+    bound = float(1 << 62)
+    block = F.floor(F.greatest(F.lit(-bound), F.least(F.lit(bound), F.col(value).cast("double") / width)))
+    per_value = df.groupBy(value).agg(F.count("*").alias("_n")).withColumn("_block", block)
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = per_value.groupBy("_block").agg(F.sum("_n").alias("_total")).select(
+        "_block", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_blocks_before"))
+    inside = Window.partitionBy("_block").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    smaller = per_value.withColumn("_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0))).join(blocks, "_block")
+    return df.join(smaller.select(value, (F.col("_blocks_before") + F.col("_inside")).alias(out)), value)
+
+
 def scalar(df: DataFrame) -> Column:
     """A one-row, one-column aggregate as a scalar subquery."""
     return df.scalar()

@@ -8,11 +8,15 @@ between blocks only one row per key and block, or session, is carried on.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.streaming.checkpoints import staged
+
 MICROS = 1_000_000
 BLOCK_SECONDS = 3600
 
@@ -96,3 +100,52 @@ def range_join(points: DataFrame, ranges: DataFrame, on: Sequence[str], point: s
         "_cell", F.explode(F.sequence(cell(F.col(low)), cell(F.col(high) - 1))))
     return points.withColumn("_cell", cell(F.col(point))).join(touched, [*on, "_cell"]).filter(
         (F.col(low) <= F.col(point)) & (F.col(point) < F.col(high))).drop("_cell")
+
+
+def latest_reaching(rows: DataFrame, block: str) -> DataFrame:
+    """For every row of ``rows`` with a negative ``amount`` the latest row
+    before it, of the same ``key``, whose amount is at least as large without
+    the sign: ``key``, ``place`` and ``found``, the other's place or null.
+    ``place`` is a struct that orders the rows of a key, and ``block`` a column
+    that never falls along it.  Nothing is null.
+
+    Only amounts that no later one reaches can still be found, so a block
+    passes on these few and the rows that found nothing inside it."""
+    place = rows.schema["place"].dataType.simpleString()
+    schema = f"key bigint, place {place}, amount double, found {place}"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, open_places, depths = None, [], []  # depths: the open amounts, negated, so they rise
+
+        def left_open() -> list[dict]:
+            return [{"key": group[0], "place": p, "amount": -d, "found": None}
+                    for p, d in zip(open_places, depths, strict=True)]
+
+        for batch in batches:
+            out = []
+            for key, part, here, amount in zip(*(batch.column(c).to_pylist() for c in ("key", "_part", "place", "amount")),
+                                               strict=True):
+                if group != (key, part):
+                    out += left_open()
+                    group, open_places, depths = (key, part), [], []
+                if amount < 0:
+                    n = bisect_right(depths, amount)
+                    out.append({"key": key, "place": here, "amount": amount, "found": open_places[n - 1] if n else None})
+                    continue
+                while depths and -depths[-1] <= amount:
+                    depths.pop()
+                    open_places.pop()
+                depths.append(-amount)
+                open_places.append(here)
+            kind = pa.schema([("key", pa.int64()), ("place", batch.schema.field("place").type), ("amount", pa.float64()),
+                              ("found", batch.schema.field("place").type)])
+            yield pa.RecordBatch.from_pylist(out, schema=kind)
+        if group:
+            yield pa.RecordBatch.from_pylist(left_open(), schema=kind)
+
+    def searched(part: DataFrame) -> DataFrame:
+        return part.repartition("key", "_part").sortWithinPartitions("key", "_part", "place").mapInArrow(run, schema)
+
+    inside = staged(searched(rows.select("key", F.col(block).alias("_part"), "place", "amount")))
+    across = searched(inside.filter("found is null").select("key", F.lit(0).alias("_part"), "place", "amount"))
+    return inside.filter("found is not null").unionByName(across.filter("amount < 0")).select("key", "place", "found")

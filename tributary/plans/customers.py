@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions import json as js
 from tributary.functions import unicode as uc
-from tributary.operators import temporal
+from tributary.operators import ordered, temporal
 from tributary.plans import transactions as txn
 from tributary.streaming.checkpoints import staged
 
@@ -95,6 +95,88 @@ def quick_refunds(spark: SparkSession, tables_dir: str, seconds: int = REFUND_SE
     return found.select("custid", "amount", "bought_at", "refund_at")
 
 
+def refund_purchase_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every refund with the purchase it may give back: the customer's latest
+    message before it with at least that amount, else their latest transaction
+    of the history that has it.  Refunds without one are suspicious, and have
+    nulls.
+
+    The history goes before all messages in each customer's order, so one
+    search finds either."""
+    records = txn.txn_records(spark, tables_dir, "key", "value", "partition", "offset", "timestamp")
+    names = ("new", "time", "first", "second")
+    place = lambda *parts: F.struct(*[F.lit(p).cast("bigint").alias(n) for p, n in zip(parts, names, strict=True)], "amount").alias("place")
+    new = txn.first_sent(records).withColumnRenamed("transactamt", "amount").filter("amount != 0").select(
+        F.col("custid").alias("key"), "amount", temporal.time_block("timestamp", 3600).alias("block"),
+        place(1, F.unix_micros("timestamp"), F.col("partition"), F.col("offset")))
+    day = F.coalesce(F.unix_date("txndate"), F.lit(-(1 << 31)))
+    old = txn.history_upsert(spark, tables_dir).filter("custno is not null and amount > 0").select(
+        F.col("custno").alias("key"), "amount", (F.floor(day / 30) - (1 << 40)).alias("block"), place(0, day, F.col("txnno"), 0))
+    matches = temporal.latest_reaching(new.unionByName(old), "block")
+    sent = F.col("found.new") == 1
+    return matches.select(
+        F.col("place.first").cast("int").alias("partition"), F.col("place.second").alias("offset"), F.col("key").alias("custid"),
+        (-F.col("place.amount")).alias("refund"), F.col("found.amount").alias("purchase_amount"),
+        F.when(sent, F.col("found.first")).cast("int").alias("purchase_partition"),
+        F.when(sent, F.col("found.second")).alias("purchase_offset"), F.when(~sent, F.col("found.first")).alias("txnno"))
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str, today: str = "2026-03-02") -> DataFrame:
+    """Customers scored from 1 to 5 by how recently, how often and for how much
+    they bought, old and new transactions together: a score of 5 is for the
+    best fifth.  Equal figures get equal scores."""
+    records = txn.txn_records(spark, tables_dir, "key", "value", "partition", "offset", "timestamp")
+    new = txn.first_sent(records).select("custid", F.to_date("timestamp").alias("day"), "copies",
+                                         (F.col("transactamt") * F.col("copies")).alias("amount"))
+    old = txn.history_upsert(spark, tables_dir).filter("custno is not null").select(
+        F.col("custno").alias("custid"), F.col("txndate").alias("day"), F.lit(1).cast("bigint").alias("copies"), "amount")
+    figures = staged(new.unionByName(old).groupBy("custid").agg(
+        F.date_diff(F.lit(today).cast("date"), F.max("day")).alias("recency_days"), F.sum("copies").alias("frequency"),
+        F.round(F.coalesce(F.sum("amount"), F.lit(0.0)), 2).alias("monetary")).filter("recency_days is not null"))
+    scored = figures.withColumn("_age", -F.col("recency_days"))
+    for value, name, width in (("_age", "r", 64), ("frequency", "f", 64), ("monetary", "m", 100)):
+        scored = ordered.count_smaller(scored, value, name, width)
+    fifth = lambda c: (1 + F.floor(5 * F.col(c) / figures.agg(F.count("*")).scalar())).cast("int").alias(c)
+    return scored.select("custid", "recency_days", "frequency", "monetary", fifth("r"), fifth("f"), fifth("m"))
+
+
+FORECAST_DAYS = 28
+
+
+def weekday_forecast(days: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` (``category``, ``day``) with the ``forecast`` that ``days``
+    (``category``, ``day``, ``sales``) give: the mean, moved towards that of
+    the weekday as far as weekdays differ by more than chance."""
+    weekday = F.weekday("day").alias("weekday")
+    usual = days.groupBy("category").agg(F.avg("sales").alias("mean"), F.var_pop("sales").alias("spread"), F.count("*").alias("n"))
+    per_weekday = days.groupBy("category", weekday).agg(F.avg("sales").alias("weekday_mean"))
+    differ = per_weekday.join(usual, "category").groupBy("category").agg(
+        F.avg((F.col("weekday_mean") - F.col("mean")) ** 2).alias("between"), F.first(7 * F.col("spread") / F.col("n")).alias("chance"))
+    trust = F.when(F.col("between") > F.col("chance"), 1 - F.col("chance") / F.col("between")).otherwise(0.0)
+    found = targets.withColumn("weekday", weekday).join(usual, "category", "left").join(differ, "category", "left").join(
+        per_weekday, ["category", "weekday"], "left")
+    moved = F.col("mean") + trust * (F.coalesce("weekday_mean", "mean") - F.col("mean"))
+    return found.select(*targets.columns, F.coalesce(moved, F.lit(0.0)).alias("forecast"))
+
+
+def category_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's daily sales of the last four weeks, with what the days
+    before would have forecast for them, and a forecast of the next four."""
+    sales = txn.history_upsert(spark, tables_dir).filter("category is not null and txndate is not null")
+    daily = staged(sales.groupBy("category", F.col("txndate").alias("day")).agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("sales")))
+    first, last = (daily.agg(f("day")).scalar() for f in (F.min, F.max))
+    calendar = daily.select("category").distinct().select("category", F.explode(F.sequence(first, last)).alias("day"))
+    days = staged(calendar.join(daily, ["category", "day"], "left").select("category", "day", F.coalesce("sales", F.lit(0.0)).alias("sales")))
+    start = F.date_sub(last, FORECAST_DAYS - 1)
+    offsets = F.explode(F.sequence(F.lit(0), F.lit(FORECAST_DAYS - 1)))
+    span = lambda begin: days.select("category").distinct().select("category", offsets.alias("n")).select(
+        "category", F.date_add(begin, F.col("n")).alias("day"))
+    tested = weekday_forecast(days.filter(F.col("day") < start), span(start)).join(days, ["category", "day"], "left")
+    coming = weekday_forecast(days, span(F.date_add(last, 1))).withColumn("sales", F.lit(None).cast("double"))
+    return tested.unionByName(coming).select(
+        "category", "day", F.when(F.col("day") <= last, F.coalesce("sales", F.lit(0.0))).alias("actual"), "forecast")
+
+
 DIMENSIONS = ("month", "category", "product", "spendby")
 
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.functions import unicode as uc
 from tributary.functions.text import batch_of, utf8_text
 from tributary.operators import offsets as off
 from tributary.operators import ordered, temporal
 from tributary.operators import text as ops
 from tributary.sources.tables import TOPIC_INTERVALS, all_topics, read_table
+from tributary.streaming.checkpoints import staged
 
 WORD_BATCH_SECONDS = TOPIC_INTERVALS["word-lines"]
 
@@ -64,6 +66,27 @@ def heavy_hitter_tokens(spark: SparkSession, tables_dir: str, support: float = 0
     )
 
 
+def trending_words(spark: SparkSession, tables_dir: str, minutes: int = 10, k: int = 10) -> DataFrame:
+    """For every ten minutes of the word-lines topic the ten words whose share
+    of all words rose most since the ten minutes before.  Words are compared
+    without case, Unicode composition and trailing punctuation."""
+    lines = word_lines(spark, tables_dir).filter("value is not null")
+    repeats = lines.groupBy(batch_of(F.col("timestamp"), 60 * minutes).alias("slot"), "value").agg(F.count("*").alias("n"))
+    counts = staged(repeats.select("slot", "n", F.explode(uc.normal_tokens("value")).alias("token")).groupBy("slot", "token").agg(
+        F.sum("n").alias("count")))
+    totals = counts.groupBy("slot").agg(F.sum("count").alias("total"))
+    later = lambda df, *names: df.select((F.col("slot") + 1).alias("slot"), *names)
+    before = later(totals, F.col("total").alias("previous_total"))
+    known = later(counts, "token", F.col("count").alias("previous"))
+    both = counts.join(totals.join(before, "slot"), "slot").join(known, ["slot", "token"], "left").fillna(0, ["previous"])
+    # Compared as whole numbers, so that equal rises tie exactly.
+    exact = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+    rising = both.withColumn("rise", exact("count", "previous_total") - exact("previous", "total")).filter("rise > 0")
+    return ordered.top_k(rising, ["slot"], [F.desc("rise"), F.asc("token")], k).select(
+        F.timestamp_seconds(F.col("slot") * 60 * minutes).alias("window_start"), F.col("rank").cast("int").alias("rank"), "token",
+        "count", (F.col("count") / F.col("total")).alias("share"), (F.col("previous") / F.col("previous_total")).alias("previous_share"))
+
+
 def _with_topic_batch(records: DataFrame) -> DataFrame:
     interval = F.lit(None).cast("int")
     for topic, seconds in TOPIC_INTERVALS.items():
