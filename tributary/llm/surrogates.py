@@ -89,6 +89,23 @@ def canonical(kind: Column, surface: Column) -> Column:
     )
 
 
+# Numbers with so many digits are payment cards or nobody's.
+CARD_DIGITS = 12
+
+
+def is_card(digits: Column) -> Column:
+    """Whether a number has the length, issuer and check digit of a card."""
+    return (F.length(digits) >= CARD_DIGITS) & digits.rlike("^[2-6]") & F.call_function("luhn_check", digits)
+
+
+def with_check_digit(digits: Column) -> Column:
+    """``digits`` with the last one set so that the card's checksum holds."""
+    valid = lambda head: lambda digit: F.call_function("luhn_check", F.concat(head, digit))
+    last = lambda head: F.get(F.filter(F.array(*map(F.lit, "0123456789")), valid(head)), F.lit(0))
+    heads = F.array(F.regexp_replace(digits, ".$", ""))
+    return F.get(F.transform(heads, lambda head: F.concat(head, last(head))), F.lit(0))
+
+
 def _hash_at(i: Column, *parts: Column) -> Column:
     """A nonnegative number drawn from ``digest`` for place ``i``."""
     return F.pmod(F.xxhash64("digest", i, *parts), F.lit(1 << 40))
@@ -127,6 +144,8 @@ def invented(kind: Column, entity: Column, attempt: Column) -> Column:
         return F.when(entity.contains(" "), F.concat_ws(" ", given, family)).otherwise(family)
 
     cyrillic = entity.rlike(r"\p{IsCyrillic}")
+    # The first digit tells a card's issuer or a country, and stays.
+    number = F.concat(F.substring(entity, 1, 1), reshaped(F.expr("substring(entity, 2)")))
     return (
         F.when(kind == "ip", octets)
         .when(entity.rlike("^(?:AKIA|ASIA)[0-9A-Z]{16}$"),
@@ -138,8 +157,8 @@ def invented(kind: Column, entity: Column, attempt: Column) -> Column:
         .when(kind == "man", name("man", "latin"))
         .when((kind == "woman") & cyrillic, name("woman", "cyrillic"))
         .when(kind == "woman", name("woman", "latin"))
-        # The first digit tells a card's issuer or a country, and stays.
-        .otherwise(F.concat(F.substring(entity, 1, 1), reshaped(F.expr("substring(entity, 2)"))))
+        .when((kind == "number") & is_card(entity), with_check_digit(number))
+        .otherwise(number)
     )
 
 
@@ -181,7 +200,8 @@ def poured(kind: Column, surface: Column, surrogate: Column) -> Column:
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced, and ``n_replaced``,
-    the number of places.
+    the number of places.  Long numbers count as cards only if their issuer and
+    check digit are valid, and so are those of the surrogates; others stay.
 
     ``key`` must be secret: whoever has it can tell whether a surrogate stands
     for a given entity.  All other text, nulls and empty texts stay as they
@@ -196,18 +216,21 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     found = staged(found)
     forms = found.select("surface").distinct().withColumn("kind", kind_of(F.col("surface")))
     forms = staged(forms.withColumn("entity", canonical(F.col("kind"), F.col("surface"))))
-    names = assigned(forms.select("kind", "entity").distinct(), key)
-    written = staged(forms.join(names, ["kind", "entity"]).select(
-        "surface", poured(F.col("kind"), F.col("surface"), F.col("surrogate")).alias("written")))
+    impersonal = (F.col("kind") == "number") & (F.length("entity") >= CARD_DIGITS) & ~is_card(F.col("entity"))
+    names = assigned(forms.filter(~impersonal).select("kind", "entity").distinct(), key)
+    replaced = F.col("surrogate").isNotNull()
+    written = staged(forms.join(names, ["kind", "entity"], "left").select(
+        "surface", replaced.alias("replaced"),
+        F.when(replaced, poured(F.col("kind"), F.col("surface"), F.col("surrogate"))).otherwise(F.col("surface")).alias("written")))
     by_text = found.join(written, "surface").groupBy(*KEY).agg(
-        F.sort_array(F.collect_list(F.struct("place", "written"))).alias("_written"))
+        F.sort_array(F.collect_list(F.struct("place", "written", "replaced"))).alias("_written"))
     gaps = F.split(text, ANY, -1)
     whole = F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(F.col("_written"), i)["written"], F.lit(""))))
     kept = [c for c in docs.columns if c != "n_replaced"]
     named = docs.select(*kept, F.struct(*key_columns()).alias("_row"))
     changed = named.filter(personal).join(by_text.select(F.struct(*KEY).alias("_row"), "_written"), "_row").select(
         *[F.array_join(whole, "").alias("text") if c == "text" else F.col(c) for c in kept],
-        F.size("_written").alias("n_replaced"))
+        F.size(F.filter("_written", lambda w: w["replaced"])).alias("n_replaced"))
     same = docs.filter(~personal).select(*kept, F.lit(0).alias("n_replaced"))
     return same.unionByName(changed)
 
