@@ -6,7 +6,8 @@ import re
 import xxhash
 
 from tests.llm.rows import documents
-from tributary.llm.simhash import near_duplicates
+from tributary.llm.simhash import linked_fingerprints, near_duplicates
+from tributary.streaming.checkpoints import staged
 
 
 def slow_fingerprint(text):
@@ -48,3 +49,10 @@ def test_empty_table_and_missing_id(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
     rows = near_duplicates(documents(spark, [(None, "a b c d"), (3, "a b c d")])).collect()
     assert {(r.doc_id, r.component_id) for r in rows} == {(None, 3), (3, 3)}
+
+
+def test_postings_are_not_broadcast(spark):
+    prints = staged(spark.createDataFrame([(0,), (3,), (7,), (-1,)], "fingerprint long"))
+    links = linked_fingerprints(prints)
+    assert sorted(map(tuple, links.collect())) == [(0, 3), (3, 7)]
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()

@@ -68,7 +68,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``(a, b)`` of different fingerprints within ``max_bits``, each
-    once.  ``distinct`` has one row per ``fingerprint``."""
+    once.  ``distinct`` has one row per ``fingerprint``.
+
+    The postings are many times larger than ``distinct``, by whose size Spark
+    would judge them, so they are merged and never broadcast."""
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must be 0 to 4")
     shared = 8 - max_bits
@@ -84,7 +87,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     return (
         postings.withColumnRenamed("fingerprint", "a")
-        .join(other, ["positions", "found"])
+        .join(other.hint("merge"), ["positions", "found"])
         .filter((F.col("a") < F.col("b")) & (differing <= max_bits))
         .select("a", "b")
         .distinct()
