@@ -1,6 +1,7 @@
 """Planted passages in made-up texts, and signatures against exact similarity."""
 
 import random
+import time
 
 from tests.llm.rows import documents
 from tributary.llm.passages import BAND_ROWS, repeated_passages, shingle_hashes, tuned_bands
@@ -55,6 +56,25 @@ def test_empty_table_and_long_text(spark):
     assert repeated_passages(documents(spark, ["word " * 200_000, prose(rng, 30)])).count() == 0
 
 
+def shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+
+def test_staged_tables_leave_no_shuffle_files(spark):
+    rng = random.Random(2)
+    texts = [prose(rng, 60) for _ in range(5)]
+    before = shuffle_files(spark)
+    found = repeated_passages(documents(spark, texts + texts[:2]))
+    for _ in range(40):  # Spark removes them in the background
+        left = shuffle_files(spark) - before
+        if not left:
+            break
+        time.sleep(0.25)
+    assert not left
+    assert {r.doc_id for r in found.collect()} == {0, 1, 5, 6}
+
+
 def test_bands_reach_their_recall():
     assert all(1 - (1 - 0.8**rows) ** tuned_bands(0.8, rows) >= 0.95 for rows in (1, 3, BAND_ROWS))
     assert len(shingle_hashes(b"a b c d e f")) == 2 and len(shingle_hashes(b"a b")) == 1

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tributary.llm.rows import KEY, key_columns, utf8
 from tributary.operators.components import connected_components
 from tributary.sources.tables import read_table
-from tributary.streaming.checkpoints import staged
+from tributary.streaming.checkpoints import short_lived_shuffles, staged
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -204,10 +204,19 @@ def similar(min_similarity: float) -> Column:
     return shared >= min_similarity * (F.size("a_shingles") + F.size("b_shingles") - shared)
 
 
-def similar_paragraphs(docs: DataFrame, distinct: DataFrame, min_similarity: float) -> DataFrame:
+def shared_buckets(units: DataFrame) -> DataFrame:
+    """``digest`` and ``bucket`` (a band key) of the paragraphs that share a
+    bucket with a different one, and ``a``, the bucket's smallest digest."""
+    # Each band has its own hash functions, so its keys need no number to tell them apart.
+    banded = units.select("digest", F.explode("bands").alias("bucket"))
+    heads = staged(banded.groupBy("bucket").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a < b").drop("b"))
+    return banded.join(heads, "bucket").distinct()
+
+
+def similar_paragraphs(docs: DataFrame, units: DataFrame, distinct: DataFrame, min_similarity: float) -> DataFrame:
     """``node`` and ``component`` of the digests that similar paragraphs link.
-    ``distinct`` has one row per ``digest`` with its ``bands`` and where it is
-    ``first`` found.
+    ``units`` has the ``digest`` and ``bands`` of every paragraph, ``distinct``
+    one row per ``digest`` and where it is ``first`` found.
 
     All paragraphs of a bucket are compared with its first one, which joins
     large groups of variants at the cost of one pair each.  Then members that
@@ -216,10 +225,7 @@ def similar_paragraphs(docs: DataFrame, distinct: DataFrame, min_similarity: flo
     one cluster, and neither a cluster's inner pairs nor mere candidates are
     ever listed.
     """
-    bucket = ["band", "value"]
-    banded = distinct.select("digest", F.posexplode("bands").alias(*bucket))
-    heads = staged(banded.groupBy(*bucket).agg(F.count("*").alias("n"), F.min("digest").alias("a")).filter("n > 1").drop("n"))
-    banded = staged(banded.join(heads, bucket))
+    banded = staged(shared_buckets(units))
     sets = staged(shingle_sets(docs, distinct.join(banded.select("digest").distinct(), "digest")))
     first = banded.filter("a < digest").select("a", F.col("digest").alias("b")).distinct()
     side = lambda name: sets.select(F.col("digest").alias(name), F.col("shingles").alias(f"{name}_shingles"))
@@ -229,19 +235,20 @@ def similar_paragraphs(docs: DataFrame, distinct: DataFrame, min_similarity: flo
         .withColumn("cluster", F.coalesce("component", "digest")).drop("component")
     )
     largest = (
-        placed.groupBy(*bucket, "cluster").agg(F.count("*").alias("n"))
-        .groupBy(*bucket).agg(F.count("*").alias("clusters"), F.max(F.struct("n", "cluster"))["cluster"].alias("main"))
+        placed.groupBy("bucket", "cluster").agg(F.count("*").alias("n"))
+        .groupBy("bucket").agg(F.count("*").alias("clusters"), F.max(F.struct("n", "cluster"))["cluster"].alias("main"))
         .filter("clusters > 1").drop("clusters")
     )
-    apart = staged(placed.join(largest, bucket).join(sets, "digest"))
-    other = apart.select(*bucket, F.col("digest").alias("b"), F.col("cluster").alias("other"), F.col("shingles").alias("b_shingles"))
+    apart = staged(placed.join(largest, "bucket").join(sets, "digest"))
+    other = apart.select("bucket", F.col("digest").alias("b"), F.col("cluster").alias("other"), F.col("shingles").alias("b_shingles"))
     rest = (
-        apart.filter("cluster != main").withColumnsRenamed({"digest": "a", "shingles": "a_shingles"}).join(other, bucket)
+        apart.filter("cluster != main").withColumnsRenamed({"digest": "a", "shingles": "a_shingles"}).join(other, "bucket")
         .filter("cluster != other and (other = main or a < b)").filter(similar(min_similarity)).select("a", "b")
     )
     return connected_components(near.unionByName(rest))
 
 
+@short_lived_shuffles
 def repeated_passages(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
                       min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """One row per passage with at least ``min_words`` words in paragraphs that
@@ -261,8 +268,8 @@ def repeated_passages(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
     texts = docs.select("text", *key_columns())
     units = staged(signed_paragraphs(texts, bands))
     distinct = staged(units.groupBy("digest").agg(
-        F.count("*").alias("n"), F.min(F.struct(*KEY, "start", "end")).alias("first"), F.first("bands").alias("bands")))
-    linked = similar_paragraphs(texts, distinct, min_similarity)
+        F.count("*").alias("n"), F.min(F.struct(*KEY, "start", "end")).alias("first")))
+    linked = similar_paragraphs(texts, units, distinct, min_similarity)
     classes = distinct.join(linked.withColumnRenamed("node", "digest"), "digest", "left").select(
         "digest", "n", "first", F.coalesce("component", "digest").alias("cluster"))
     groups = classes.groupBy("cluster").agg(F.sum("n").alias("n"), F.min("first").alias("keeper")).filter("n > 1")
