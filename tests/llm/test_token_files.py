@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.rows import documents
-from tributary.llm.token_files import MAGIC, SEQUENCE_IDS, encoder_of, read_tokens, sequences, write_tokens
+from tributary.llm.token_files import MAGIC, SEQUENCE_IDS, TextEncoder, encoder_of, read_tokens, sequences, write_tokens
 from tributary.sources.tables import read_table
 from tributary.streaming.checkpoints import checkpoint_dir
 
@@ -72,3 +72,15 @@ def test_files_are_arrow_files_that_can_be_mapped(spark):
     assert all(len(ids) == len(mask) == SEQUENCE_IDS for ids, mask in found)
     ids = np.concatenate([ids[mask.to_numpy(zero_copy_only=False)] for ids, mask in found])
     assert [zlib.crc32(ids[s : s + n].astype("<u4")) for _, s, n, _ in got] == [r[3] for r in got]
+
+
+def test_new_words_of_a_text_are_encoded_together():
+    coder = Tokenizer.from_str(tokenizer(LOWER))
+    encoder, calls = TextEncoder(coder), []
+    whole = encoder.words.encode
+    encoder.words.encode = lambda text: calls.append(text) or whole(text)
+    texts = [" ".join(f"{a}{b}q{end}" for a in "aeioué" for b in "xyzß" for end in ("", ".", "$$", "?!")), "~ new ~~ it~ words~", "newer words"]
+    for text in texts:
+        got = np.frombuffer(encoder.encode(text.encode()), encoder.dtype).tolist()
+        assert got == coder.encode(text, add_special_tokens=False).ids
+    assert len(calls) < 12

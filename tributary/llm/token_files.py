@@ -42,29 +42,68 @@ BATCH_SEQUENCES = 1024
 FILE_IDS = 8 << 20
 # Words whose ids are remembered before they count as old, and those that are old already go.
 CACHED_WORDS = 500_000
+# Words of a text that are looked up in one go.
+TEXT_WORDS = 10_000
+# A word that seldom occurs.
+BORDER = b"~"
 
 
-class WordIds(dict):
-    """The ids of words, as the bytes of an array.  Missing words are encoded
-    when first asked for; of the others at least the latest are remembered."""
+class WordIds:
+    """The ids of words, as the bytes of an array.  New words are encoded
+    together; of the others at least the latest are remembered."""
 
     def __init__(self, tokenizer: Tokenizer, dtype: type, apart: bytes):
         self.tokenizer, self.dtype, self.apart = tokenizer, dtype, apart
+        self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        ids = self.older.get(word)
-        if ids is None:
+        self.border = self.encode(BORDER.decode())
+
+    def of(self, words: list[bytes]) -> bytes:
+        """The ids of all ``words``, one after the other."""
+        if len(self.recent) >= CACHED_WORDS:
+            self.older, self.recent = self.recent, {}
+        found = list(map(self.recent.get, words))
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        if gaps:
+            self.learn({words[i] for i in gaps})
+            for i in gaps:
+                found[i] = self.recent[words[i]]
+        return b"".join(found)
+
+    def learn(self, new: set[bytes]) -> None:
+        """Remembers the ids of ``new`` words."""
+        split, missing = [], set()
+        for word in new:
+            if word in self.older:
+                self.recent[word] = self.older[word]
+                continue
             stem = word.rstrip(self.apart)
             if len(stem) < len(word) and stem[-1:].isalnum():
-                ids = self[stem] + self[word[len(stem):]]
+                split.append((word, stem, word[len(stem) :]))
+                missing.update(split[-1][1:])
+            else:
+                missing.add(word)
+        unknown = []
+        for word in missing.difference(self.recent):
+            if word in self.older:
+                self.recent[word] = self.older[word]
             else:
-                ids = self.encode(word.decode())
-        self[word] = ids
-        return ids
+                unknown.append(word)
+        self.recent.update(zip(unknown, self.encode_each(unknown), strict=True))
+        for word, stem, end in split:
+            self.recent[word] = self.recent[stem] + self.recent[end]
+
+    def encode_each(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, found by encoding them as one text with a
+        border between them.  A word with the border's own id would add a
+        border; then they are encoded one by one."""
+        size = np.dtype(self.dtype).itemsize
+        if len(words) > 1 and len(self.border) == size:
+            ids = self.encode((b" " + BORDER + b" ").join(words).decode())
+            borders = np.flatnonzero(np.frombuffer(ids, self.dtype) == np.frombuffer(self.border, self.dtype)) * size
+            if len(borders) == len(words) - 1:
+                return [ids[a:b] for a, b in zip([0, *(borders + size).tolist()], [*borders.tolist(), len(ids)], strict=True)]
+        return [self.encode(word.decode()) for word in words]
 
     def encode(self, text: str) -> bytes:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
@@ -86,7 +125,8 @@ class TextEncoder:
             return coded[0] == [i for ids in coded[1:] for i in ids]
 
         self.by_word = same("a b\n\nc\t d\r", *"abcd") and all(len(s.split()) == 1 for s in self.special)
-        apart = "".join(c for c in ".,;:!?" if all(same(x + c * n, x, c * n) for x in "x7" for n in (1, 2, 3)))
+        free = (c for c in string.punctuation if not any(c.encode() in s for s in self.special))
+        apart = "".join(c for c in free if all(same(x + c * n, x, c * n) for x in "x7" for n in (1, 2, 3)))
         self.ignores_case = all(same(c, c.lower()) for c in string.ascii_uppercase)
         self.words = WordIds(tokenizer, self.dtype, apart.encode())
 
@@ -97,7 +137,8 @@ class TextEncoder:
         lowered = text.lower() if self.ignores_case else text
         if any(s in lowered for s in self.special):  # their own case matters
             lowered = text
-        return b"".join(map(self.words.__getitem__, lowered.split()))
+        words = lowered.split()
+        return b"".join(self.words.of(words[i : i + TEXT_WORDS]) for i in range(0, len(words), TEXT_WORDS))
 
 
 @lru_cache(maxsize=1)
