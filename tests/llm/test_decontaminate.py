@@ -6,6 +6,7 @@ from collections import Counter
 
 from tests.llm.rows import documents
 from tributary.llm.decontaminate import contaminated
+from tributary.streaming.checkpoints import staged
 
 
 def shingles(text):
@@ -56,3 +57,11 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contaminated(documents(spark, ["some text"]), none).count() == 0
     assert contaminated(documents(spark, []), spark.createDataFrame([(1, "a b c d e f")], none.schema)).count() == 0
+
+
+def test_document_ids_are_not_broadcast(spark):
+    docs = staged(documents(spark, [(1, "a b c d e f"), (2, "g h i j k l")]))
+    found = contaminated(docs, spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") == plan.index("SortMergeJoin") + len("SortMerge")
+    assert [r.doc_id for r in found.collect()] == [1]

@@ -51,6 +51,12 @@ def test_empty_table_and_missing_id(spark):
     assert {(r.doc_id, r.component_id) for r in rows} == {(None, 3), (3, 3)}
 
 
+def test_groups_are_not_broadcast(spark):
+    rows = documents(spark, [(1, "a b c d"), (2, "a b c d"), (3, "e f g h")])
+    plan = near_duplicates(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_postings_are_not_broadcast(spark):
     prints = staged(spark.createDataFrame([(0,), (3,), (7,), (-1,)], "fingerprint long"))
     links = linked_fingerprints(prints)

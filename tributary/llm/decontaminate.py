@@ -109,6 +109,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     included; a shingle that many items share weighs less.  Null and empty
     texts repeat nothing, and neither do texts shorter than every item.
     Repeated documents are reported once.  Other columns are ignored.
+
+    Tables with a row per document or window are merged, as a broadcast of them
+    would grow with the corpus in the driver's memory.
     """
     items = staged(with_shingles(benchmark.select("item_id", "text").distinct())).filter("size(shingles) > 0")
     weights = staged(
@@ -132,7 +135,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     )
     other = item_parts.select("item_id", "size", "shingle", F.col("n").alias("m"))
     shared = (
-        near.join(parts, window).join(other, ["item_id", "size", "shingle"])
+        near.join(parts.hint("merge"), window).join(other, ["item_id", "size", "shingle"])
         .groupBy(*window, "item_id", "a_sum", "b_sum")
         .agg(F.sum(F.least("n", "m") * F.col("weight")).alias("shared"))
     )
@@ -142,7 +145,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
         .groupBy(*KEY, "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("s"))).alias("best"))
     )
     ids = docs.select("doc_id", *key_columns()).distinct()
-    return found.join(ids, list(KEY)).select("doc_id", "item_id", "best.similarity", (-F.col("best.s")).alias("start"))
+    return found.join(ids.hint("merge"), list(KEY)).select("doc_id", "item_id", "best.similarity", (-F.col("best.s")).alias("start"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

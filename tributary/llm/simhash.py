@@ -103,16 +103,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     Repeated rows are returned as often as they come in; rows without a doc_id
     get the component of their fingerprint, null if nothing in it has an id.
     Other columns of ``docs`` are ignored.
+
+    Tables with a row per fingerprint are merged, as a broadcast of them would
+    grow with the corpus in the driver's memory.
     """
     prints = staged(fingerprints(docs, shingle_words))
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(linked_fingerprints(distinct, max_bits))
-    joined = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    joined = distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = staged(joined.join(smallest, "component").select("fingerprint", "component_id"))
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = staged(joined.join(smallest.hint("merge"), "component").select("fingerprint", "component_id"))
+    return prints.join(classes.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     each round links every node to the smallest node it knows of, so long
     chains need a logarithmic number of rounds.  Nothing is gathered per node;
     every step is a grouped minimum and an equi-join, and each round's edges
-    are staged in the checkpoint folder.
+    are staged in the checkpoint folder.  The joins are merged: staged edges
+    take far less space than in memory, so Spark would broadcast tables that
+    are too large for the driver.
     """
     links = edges.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).filter(
         F.col(a).isNotNull() & F.col(b).isNotNull()
@@ -32,11 +34,11 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         )
         nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = staged(
-            both.filter("v > u").join(nearest, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+            both.filter("v > u").join(nearest.hint("merge"), "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
         )
         lowest = large.groupBy("hi").agg(F.min("lo").alias("m"))
         links = staged(
-            large.join(lowest, "hi").filter("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+            large.join(lowest.hint("merge"), "hi").filter("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
             .unionByName(lowest.select("hi", F.col("m").alias("lo")))
             .distinct()
         )
@@ -47,4 +49,4 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     stars = links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     roots = links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     linked = stars.unionByName(roots)
-    return linked.unionByName(loops.join(linked, "node", "left_anti"))
+    return linked.unionByName(loops.join(linked.hint("merge"), "node", "left_anti"))
