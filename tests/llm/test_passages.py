@@ -3,8 +3,19 @@
 import random
 import time
 
+import pyarrow as pa
+
 from tests.llm.rows import documents
-from tributary.llm.passages import BAND_ROWS, repeated_passages, shingle_hashes, tuned_bands
+from tributary.llm.passages import (
+    BAND_ROWS,
+    joined_units,
+    repeated_anchors,
+    repeated_passages,
+    shared_buckets,
+    shingle_hashes,
+    tuned_bands,
+)
+from tributary.llm.rows import key_columns
 
 
 def prose(rng, words):
@@ -75,6 +86,67 @@ def test_staged_tables_leave_no_shuffle_files(spark):
     assert {r.doc_id for r in found.collect()} == {0, 1, 5, 6}
 
 
+def shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning"), plan.count("MapInArrow")
+
+
+def test_anchors_and_buckets_are_found_in_one_shuffle(spark):
+    rng = random.Random(4)
+    shared = prose(rng, 30)
+    rows = [(1, shared + prose(rng, 9)), (2, shared), (3, prose(rng, 20) * 2), (4, None), (5, shared), (5, shared)]
+    anchors = repeated_anchors(documents(spark, rows).select("text", *key_columns()))
+    assert shuffles(anchors) == (1, 1)
+    found = anchors.collect()
+    assert {r["_id"] for r in found} == {1, 2, 5} and {r.keeper["_id"] for r in found} == {1}
+    assert len(found) == len(set(found))
+    units = spark.createDataFrame([(1, [10, 20]), (2, [10, 30]), (2, [10, 30]), (3, [40, 50]), (3, [40, 50]), (4, [60, 30])],
+                                  "digest bigint, bands array<bigint>")
+    buckets = shared_buckets(units)
+    assert shuffles(buckets) == (1, 0)
+    assert sorted((r.digest, r.bucket, r.a) for r in buckets.collect()) == [(1, 10, 1), (2, 10, 1), (2, 30, 2), (4, 30, 2)]
+
+
+def passages_one_by_one(doc_id, units, min_words):
+    passages = []
+    for unit in units:
+        reach = max((u["word"] + u["words"] for u in passages[-1]), default=0) if passages else 0
+        places = [u["place"] for u in passages[-1] if u["place"] is not None] if passages else []
+        if not passages or unit["word"] > reach and not (places and unit["place"] == places[-1] + 1):
+            passages.append([])
+        passages[-1].append(unit)
+    for p in passages:
+        words = len({w for u in p for w in range(u["word"], u["word"] + u["words"])})
+        if words >= min_words:
+            yield {"doc_id": doc_id, "start": p[0]["start"], "end": max(u["end"] for u in p), "words": words,
+                   "clusters": [u["cluster"] for u in p if u["cluster"] is not None],
+                   "kept_in": sorted({u["kept_in"] for u in p}), "removed": any(u["removed"] for u in p)}
+
+
+def test_units_join_to_passages():
+    rng = random.Random(6)
+    ids, found = [], []
+    for i in range(400):
+        units, word, place = [], 0, 0
+        for _ in range(rng.randrange(12)):
+            word += rng.choice([0, 1, 5, 8, 9, 12])
+            paragraph = rng.random() < 0.5
+            place += rng.choice([1, 1, 2]) * paragraph
+            words = rng.randrange(8, 14) if paragraph else 8
+            units.append({"word": word, "place": place if paragraph else None, "start": 5 * word, "end": 5 * (word + words) - 1,
+                          "words": words, "cluster": rng.randrange(-9, 9) if paragraph else None,
+                          "kept_in": rng.randrange(-1, 4), "removed": rng.random() < 0.3})
+        ids.append(None if i == 7 else i)
+        found.append(units)
+    fields = [(n, pa.bool_() if n == "removed" else pa.int64())
+              for n in ("word", "place", "start", "end", "words", "cluster", "kept_in", "removed")]
+    column = pa.array(found, pa.list_(pa.struct(fields)))
+    for part in (slice(0, 0), slice(0, 150), slice(150, 400)):
+        got = joined_units(pa.array(ids[part], pa.int64()), column[part], 20).to_pylist()
+        assert got == [p for i, units in zip(ids[part], found[part]) for p in passages_one_by_one(i, units, 20)]
+    assert len(got) > 100
+
+
 def test_bands_reach_their_recall():
     assert all(1 - (1 - 0.8**rows) ** tuned_bands(0.8, rows) >= 0.95 for rows in (1, 3, BAND_ROWS))
     assert len(shingle_hashes(b"a b c d e f")) == 2 and len(shingle_hashes(b"a b")) == 1

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.rows import KEY, key_columns, utf8
@@ -45,6 +45,9 @@ BAND_ROWS = 6
 # Words that are hashed in one go.
 CHUNK_WORDS = 1 << 17
 
+PASSAGE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("words", pa.int64()),
+                     ("clusters", pa.list_(pa.int64())), ("kept_in", pa.list_(pa.int64())), ("removed", pa.bool_())])
+
 _PARAGRAPH = re.compile(rb"[^\n.!?]+")
 # Lower-cases A-Z and turns what separates words or paragraphs into spaces.
 _WORDS = bytes(32 if b in b" \t\n\r\x0b\f.!?" else b for b in range(256)).lower()
@@ -154,27 +157,27 @@ def signed_paragraphs(docs: DataFrame, bands: int, rows: int = BAND_ROWS) -> Dat
 def repeated_anchors(docs: DataFrame) -> DataFrame:
     """The anchors that occur in several rows of ``docs``: :data:`KEY`, byte
     ``start`` and ``end``, ``word``, and ``keeper``, the first row's key."""
-    texts = docs.select(*KEY, utf8("text").alias("text"))
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(anchors_of(text.as_py())[3]) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["digest"])
+    names = [*KEY, "start", "end", "word", "digest", "fresh"]
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [anchors_of(text.as_py()) for text in batch.column("text")]
+            if not found:
+                continue
             rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-            columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in zip(*found, strict=True)] if found else [
-                pa.array([], pa.int64())] * 4
-            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(rows) for k in KEY), *columns],
-                                             [*KEY, "start", "end", "word", "digest"])
-
-    several = texts.select("text").mapInArrow(digests, "digest bigint").groupBy("digest").count().filter("count > 1")
-    names = ", ".join(f"{n} bigint" for n in [*KEY, "start", "end", "word", "digest"])
-    found = staged(texts.mapInArrow(places, names).join(several.select("digest"), "digest").distinct())
-    keepers = found.groupBy("digest").agg(F.min(F.struct(*KEY)).alias("keeper"))
-    return found.join(keepers, "digest").drop("digest")
+            fresh = [np.zeros(len(f[0]), np.int64) for f in found]
+            for new, (*_, digests) in zip(fresh, found, strict=True):
+                new[np.unique(digests, return_index=True)[1]] = 1
+            columns = [pa.array(np.concatenate(c)) for c in [*zip(*found, strict=True), fresh]]
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(rows) for k in KEY), *columns], names)
+
+    # An anchor is fresh once in each row, so that repeats inside a text don't count.
+    same = Window.partitionBy("digest")
+    return (
+        docs.select(*KEY, utf8("text").alias("text")).mapInArrow(places, ", ".join(f"{n} bigint" for n in names))
+        .withColumns({"rows": F.sum("fresh").over(same), "keeper": F.min(F.struct(*KEY)).over(same)})
+        .filter("rows > 1").drop("rows", "fresh").distinct().drop("digest")
+    )
 
 
 def shingle_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -209,8 +212,9 @@ def shared_buckets(units: DataFrame) -> DataFrame:
     bucket with a different one, and ``a``, the bucket's smallest digest."""
     # Each band has its own hash functions, so its keys need no number to tell them apart.
     banded = units.select("digest", F.explode("bands").alias("bucket"))
-    heads = staged(banded.groupBy("bucket").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a < b").drop("b"))
-    return banded.join(heads, "bucket").distinct()
+    same = Window.partitionBy("bucket")
+    ends = banded.withColumns({"a": F.min("digest").over(same), "b": F.max("digest").over(same)})
+    return ends.filter("a < b").drop("b").distinct()
 
 
 def similar_paragraphs(docs: DataFrame, units: DataFrame, distinct: DataFrame, min_similarity: float) -> DataFrame:
@@ -248,6 +252,54 @@ def similar_paragraphs(docs: DataFrame, units: DataFrame, distinct: DataFrame, m
     return connected_components(near.unionByName(rest))
 
 
+def joined_units(doc_ids: pa.Array, found: pa.ListArray, min_words: int) -> pa.RecordBatch:
+    """The passages that the repeated paragraphs and anchors of some texts
+    make up, given in order for each text.  A passage goes on while the next one
+    overlaps it, follows its last word, or is the paragraph after its last one."""
+    units = found.flatten()
+    counts = found.value_lengths().to_numpy(zero_copy_only=False)
+    if not len(units):
+        return pa.RecordBatch.from_pylist([], schema=PASSAGE)
+    text = np.repeat(np.arange(len(counts)), counts)
+    start, end, word, words, kept_in = (
+        units.field(k).to_numpy(zero_copy_only=False) for k in ("start", "end", "word", "words", "kept_in"))
+    is_paragraph = units.field("place").is_valid().to_numpy(zero_copy_only=False)
+    place = units.field("place").fill_null(-1).to_numpy(zero_copy_only=False)
+
+    # Texts are laid end to end, so that one running maximum serves them all.
+    word = word + (text << 32)
+    last = word + words
+    reach = np.concatenate([[-1], np.maximum.accumulate(last)[:-1]])  # first word behind all units before
+    new_text = np.concatenate([[True], text[1:] != text[:-1]])
+    gap = new_text | (word > reach)
+    # A gap before the next paragraph is only white space or short sentences,
+    # unless an anchor between the two already began another passage.
+    broken = np.cumsum(gap & ~is_paragraph)
+    at = np.flatnonzero(is_paragraph)
+    follows = np.zeros(len(gap), bool)
+    follows[at[1:]] = (place[at[1:]] == place[at[:-1]] + 1) & (broken[at[1:]] == broken[at[:-1]]) & (text[at[1:]] == text[at[:-1]])
+    heads = np.flatnonzero(gap & ~follows)
+
+    total = np.add.reduceat(np.maximum(0, last - np.maximum(word, reach)), heads)
+    long = total >= min_words
+    passage = np.repeat(np.arange(len(heads)), np.diff([*heads, len(gap)]))
+    order = np.lexsort((kept_in, passage))
+    kept_in = kept_in[order]
+    other = np.concatenate([[True], (kept_in[1:] != kept_in[:-1]) | (passage[1:] != passage[:-1])])
+    lists = []
+    for owner, values in (
+        (passage[is_paragraph], units.field("cluster").drop_null().to_numpy(zero_copy_only=False)),
+        (passage[other], kept_in[other]),
+    ):
+        inside = long[owner]
+        sizes = np.bincount(owner[inside], minlength=len(heads))[long]
+        lists.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values[inside])))
+    removed = np.logical_or.reduceat(units.field("removed").to_numpy(zero_copy_only=False), heads)
+    return pa.RecordBatch.from_arrays(
+        [doc_ids.take(pa.array(text[heads][long])), pa.array(start[heads][long]), pa.array(np.maximum.reduceat(end, heads)[long]),
+         pa.array(total[long]), *lists, pa.array(removed[long])], schema=PASSAGE)
+
+
 @short_lived_shuffles
 def repeated_passages(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
                       min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
@@ -266,6 +318,8 @@ def repeated_passages(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
     """
     bands = tuned_bands(min_similarity)
     texts = docs.select("text", *key_columns())
+    # First, while no other table takes up disk beside the shuffled anchors.
+    anchors = staged(repeated_anchors(texts))
     units = staged(signed_paragraphs(texts, bands))
     distinct = staged(units.groupBy("digest").agg(
         F.count("*").alias("n"), F.min(F.struct(*KEY, "start", "end")).alias("first")))
@@ -279,7 +333,7 @@ def repeated_passages(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
     found = found.select(*KEY, F.struct(
         "word", "place", "start", "end", "words", "cluster", kept_in,
         (~F.struct(*KEY, "start", "end").eqNullSafe(F.col("keeper"))).alias("removed")).alias("unit"))
-    anchors = repeated_anchors(texts).select(*KEY, F.struct(
+    anchors = anchors.select(*KEY, F.struct(
         "word", F.lit(None).cast("bigint").alias("place"), "start", "end", F.lit(ANCHOR_WORDS).cast("bigint").alias("words"),
         F.lit(None).cast("bigint").alias("cluster"), kept_in,
         (~F.struct(*KEY).eqNullSafe(F.col("keeper"))).alias("removed")).alias("unit"))
@@ -287,31 +341,8 @@ def repeated_passages(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, units in zip(batch.column("doc_id").to_pylist(), batch.column("found"), strict=True):
-                passage: list[dict] = []
-                words = reach = 0  # repeated words of the passage, and the first word behind them
-                place = None  # of its last paragraph
-                for unit in [*units.as_py(), None]:
-                    if passage and (unit is None or unit["word"] > reach and (
-                            place is None or unit["place"] != place + 1)):
-                        if words >= min_words:
-                            rows.append({
-                                "doc_id": doc_id, "start": passage[0]["start"], "end": max(u["end"] for u in passage),
-                                "words": words, "clusters": [u["cluster"] for u in passage if u["cluster"] is not None],
-                                "kept_in": sorted({u["kept_in"] for u in passage}),
-                                "removed": any(u["removed"] for u in passage)})
-                        passage, words, place = [], 0, None
-                    if unit:
-                        last = unit["word"] + unit["words"]
-                        words += max(0, last - max(unit["word"], reach if passage else 0))
-                        reach = max(last, reach if passage else 0)
-                        place = place if unit["place"] is None else unit["place"]
-                        passage.append(unit)
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
-
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("words", pa.int64()),
-                        ("clusters", pa.list_(pa.int64())), ("kept_in", pa.list_(pa.int64())), ("removed", pa.bool_())])
+            yield joined_units(batch.column("doc_id"), batch.column("found"), min_words)
+
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), *key_columns()).join(by_text, list(KEY))
     return rows.select("doc_id", "found").mapInArrow(
         run, "doc_id bigint, start bigint, end bigint, words bigint, clusters array<bigint>, kept_in array<bigint>, removed boolean")
